@@ -1,0 +1,34 @@
+"""The consumer jobs against reference SQL, on the stored tables and the odd copy."""
+
+from __future__ import annotations
+
+import pytest
+
+from clickpulse.plans import consumer, consumer_sql
+from tests.oracle import assert_same_rows
+
+CASES = [
+    (consumer.tumbling_click_counts, consumer_sql.TUMBLING_CLICK_COUNTS_SQL),
+    (consumer.user_sessions, consumer_sql.USER_SESSIONS_SQL),
+    (consumer.session_durations, consumer_sql.SESSION_DURATIONS_SQL),
+    (consumer.classify_windows, consumer_sql.CLASSIFY_WINDOWS_SQL),
+    (consumer.bot_windows, consumer_sql.BOT_WINDOWS_SQL),
+    (consumer.latest_click_count, consumer_sql.LATEST_CLICK_COUNT_SQL),
+    (consumer.latest_engagement, consumer_sql.LATEST_ENGAGEMENT_SQL),
+    (consumer.bot_blocklist, consumer_sql.BOT_BLOCKLIST_SQL),
+    (consumer.bot_last_seen, consumer_sql.BOT_LAST_SEEN_SQL),
+    (consumer.top_engaged_users, consumer_sql.TOP_ENGAGED_USERS_SQL),
+    (consumer.recent_bots, consumer_sql.RECENT_BOTS_SQL),
+    (consumer.top_clickers, consumer_sql.TOP_CLICKERS_SQL),
+    (consumer.final_board_state, consumer_sql.FINAL_BOARD_STATE_SQL),
+    (consumer.click_board_expiry, consumer_sql.CLICK_BOARD_EXPIRY_SQL),
+    (consumer.engagement_board_expiry, consumer_sql.ENGAGEMENT_BOARD_EXPIRY_SQL),
+    (consumer.dashboard_boards, consumer_sql.DASHBOARD_BOARDS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_matches_reference_sql(spark, request, folder, job, sql):
+    base_dir = request.getfixturevalue(folder)
+    assert_same_rows(job(spark, base_dir), base_dir, sql)
