@@ -76,7 +76,8 @@ def write_ingest(click_lines: DataFrame, clicks_out: str, quarantine_out: str,
     """
     clicks = topic_src.ingest_clicks(click_lines, topic)
     (clicks.withColumn("event_date", utc_date_of_ms(F.col("ts_ms")))
-     .write.mode("overwrite").partitionBy("event_date").parquet(clicks_out))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("event_date").parquet(clicks_out))
     rejects = (topic_src.topic_values(click_lines, topic)
                .withColumn("reason", reject_reason(F.col("value")))
                .filter(F.col("reason").isNotNull())

@@ -76,7 +76,8 @@ def write_messages(clicks: DataFrame, out_dir: str,
                    partitions: int = publish.OUT_PARTITIONS) -> None:
     """Write keyed messages as one folder per output partition, per-user time order kept."""
     laid_out = publish.publish_ordered(clicks, partitions)
-    laid_out.write.mode("overwrite").partitionBy("out_partition").parquet(out_dir)
+    (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("out_partition").parquet(out_dir))
 
 
 def write_kafka(clicks: DataFrame, bootstrap_servers: str, topic: str,

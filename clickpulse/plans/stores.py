@@ -45,7 +45,8 @@ def session_history_lookup(spark: SparkSession, base_dir: str, gap_s: int = GAP_
 
 def write_session_history(history: DataFrame, out_dir: str) -> None:
     """Write sessions partitioned by start date; a rerun replaces the dates it covers."""
-    history.write.mode("overwrite").partitionBy("session_date").parquet(out_dir)
+    (history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("session_date").parquet(out_dir))
 
 
 def write_table(df: DataFrame, out_dir: str) -> DataFrame:
@@ -58,9 +59,14 @@ def write_table(df: DataFrame, out_dir: str) -> DataFrame:
 
 
 def write_final_boards(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Write the four keyed stores, one folder per board, keyed by member."""
+    """Write the four keyed stores, one folder per board, keyed by member.
+
+    The whole output is replaced, so a rerun over the same input leaves the
+    stores unchanged.
+    """
     state = consumer.final_board_state(spark, base_dir)
-    state.write.mode("overwrite").partitionBy("board").parquet(out_dir)
+    (state.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("board").parquet(out_dir))
     return spark.read.parquet(out_dir)
 
 
@@ -90,14 +96,16 @@ def run_daily_sessions(clicks: DataFrame, state_root: str, gap_s: int = GAP_S) -
     """Apply the clicks one UTC broker day at a time, in date order.
 
     The clicks are first written once, partitioned by broker date, so each
-    run reads only its own date partition. The state after day ``D`` is written to ``state_root/through=D``; it is
-    a function of the state through the previous day and day ``D``'s clicks
-    only, so a rerun of a day rewrites the same state. Returns the final state.
+    run reads only its own date partition. The state after day ``D`` is
+    written to ``state_root/through=D``; it is a function of the state
+    through the previous day and day ``D``'s clicks only, so a rerun of a day
+    rewrites the same state. Returns the final state.
     """
     spark = clicks.sparkSession
     arrivals_dir = f"{state_root}/arrivals"
     (clicks.withColumn("run_date", F.to_date("broker_time"))
-     .write.mode("overwrite").partitionBy("run_date").parquet(arrivals_dir))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("run_date").parquet(arrivals_dir))
     arrivals = spark.read.parquet(arrivals_dir)
     days = [r["run_date"] for r in arrivals.select("run_date").distinct().orderBy("run_date").collect()]
     state_path = None
