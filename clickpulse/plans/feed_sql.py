@@ -98,7 +98,3 @@ SELECT grid.group_id, grid.msg_partition, h.committed_offset, grid.end_offset,
 FROM grid LEFT JOIN holding h
   ON h.group_id = grid.group_id AND h.msg_partition = grid.msg_partition"""
 
-# The de-duplicated topic: each (partition, offset) of 'site-clicks' once.
-STREAM_DEDUP_REDELIVERIES_SQL = """
-SELECT DISTINCT value, msg_partition, msg_offset, broker_time
-FROM click_lines WHERE topic = 'site-clicks'"""
