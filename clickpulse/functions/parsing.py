@@ -42,11 +42,20 @@ def time_field_of(value: Column) -> Column:
     return F.substring_index(F.substring_index(value, ";", 2), ";", -1)
 
 
-def time_ms_of(value: Column) -> Column:
-    """The click time in epoch ms, or null when the line is not a click."""
+def is_click_line(value: Column) -> Column:
+    """True when the message text is a valid click line.
+
+    The regular expression runs once, on the short time field only; the
+    projection that follows casts the same field without re-validating it.
+    """
     field = time_field_of(value)
-    number = F.when(field.rlike(TIME_FIELD_PATTERN), field.try_cast("bigint"))
-    return F.when(value.contains(";") & number.between(MIN_EVENT_MS, MAX_EVENT_MS), number)
+    return (value.contains(";") & field.rlike(TIME_FIELD_PATTERN)
+            & field.try_cast("bigint").between(MIN_EVENT_MS, MAX_EVENT_MS))
+
+
+def time_ms_of(value: Column) -> Column:
+    """The click time in epoch ms of a line that passed ``is_click_line``."""
+    return time_field_of(value).try_cast("bigint")
 
 
 def reject_reason(value: Column) -> Column:

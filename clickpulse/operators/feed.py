@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpulse.functions.parsing import time_ms_of, user_id_of
+from clickpulse.functions.parsing import is_click_line, user_id_of
 from clickpulse.operators.joins import broadcast_if_small
 from clickpulse.sources.topic import DEFAULT_TOPIC
 
@@ -23,7 +23,7 @@ def ingest_quality_report(click_lines: DataFrame) -> DataFrame:
     """Per topic and partition: rows, messages, redeliveries, rejects, missing keys, times."""
     flagged = click_lines.select(
         "topic", "msg_partition", "msg_offset", "broker_time",
-        time_ms_of(F.col("value")).isNull().cast("int").alias("is_rejected"),
+        (~F.coalesce(is_click_line(F.col("value")), F.lit(False))).cast("int").alias("is_rejected"),
         F.col("key").isNull().cast("int").alias("key_missing"))
     messages = (flagged.groupBy("topic", "msg_partition", "msg_offset")
                 .agg(F.count(F.lit(1)).alias("copies"), F.max("is_rejected").alias("is_rejected"),
@@ -42,14 +42,11 @@ def ingest_quality_report(click_lines: DataFrame) -> DataFrame:
 
 def key_value_mismatch(click_lines: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Clicks whose message key is missing or names another user than the text."""
-    ts_ms = time_ms_of(F.col("value"))
-    clicks = (click_lines.filter(F.col("topic") == F.lit(topic))
+    clicks = (click_lines.filter((F.col("topic") == F.lit(topic)) & is_click_line(F.col("value")))
               .select("msg_partition", "msg_offset", F.col("key").alias("msg_key"),
-                      user_id_of(F.col("value")).alias("user_id"), ts_ms.alias("ts_ms"))
-              .filter(F.col("ts_ms").isNotNull()))
+                      user_id_of(F.col("value")).alias("user_id")))
     mismatched = clicks.filter(~F.col("msg_key").eqNullSafe(F.col("user_id")))
-    return (mismatched.dropDuplicates(["msg_partition", "msg_offset"])
-            .select("msg_partition", "msg_offset", "msg_key", "user_id"))
+    return mismatched.select("msg_partition", "msg_offset", "msg_key", "user_id").distinct()
 
 
 def user_partition_spread(clicks: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.functions.parsing import reject_reason, time_ms_of, user_id_of
+from clickpulse.functions.parsing import is_click_line, reject_reason, time_ms_of, user_id_of
 
 DEFAULT_TOPIC = "site-clicks"
 
@@ -46,11 +46,10 @@ def topic_values(click_lines: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFram
 
 def parse_click_lines(click_lines: DataFrame) -> DataFrame:
     """Every valid line as a typed click, row for row, copies kept."""
-    ts_ms = time_ms_of(F.col("value"))
-    return (click_lines
+    value = F.col("value")
+    return (click_lines.filter(is_click_line(value))
             .select("topic", "msg_partition", "msg_offset",
-                    user_id_of(F.col("value")).alias("user_id"), ts_ms.alias("ts_ms"))
-            .filter(F.col("ts_ms").isNotNull())
+                    user_id_of(value).alias("user_id"), time_ms_of(value).alias("ts_ms"))
             .withColumn("event_time", F.timestamp_millis("ts_ms")))
 
 
@@ -62,13 +61,16 @@ def click_line_rejects(click_lines: DataFrame) -> DataFrame:
             .filter(F.col("reason").isNotNull()))
 
 
+def _narrow_clicks(messages: DataFrame) -> DataFrame:
+    value = F.col("value")
+    return (messages.filter(is_click_line(value))
+            .select(user_id_of(value).alias("user_id"), time_ms_of(value).alias("ts_ms"),
+                    "msg_partition", "msg_offset", "broker_time"))
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Valid lines of one topic as clicks with broker time, copies kept."""
-    ts_ms = time_ms_of(F.col("value"))
-    return (messages
-            .select(user_id_of(F.col("value")).alias("user_id"), ts_ms.alias("ts_ms"),
-                    "msg_partition", "msg_offset", "broker_time")
-            .filter(F.col("ts_ms").isNotNull())
+    return (_narrow_clicks(messages)
             .withColumn("event_time", F.timestamp_millis("ts_ms"))
             .select(*CLICK_COLUMNS))
 
@@ -77,11 +79,16 @@ def ingest_clicks(click_lines: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFra
     """The clicks of one topic: each delivered message once, valid lines only.
 
     This is the input of every click job. The topic filter reaches the
-    Parquet scan as a pushed filter; parsing happens before the
-    de-duplication shuffle so only narrow columns move.
+    Parquet scan as a pushed filter, and lines are parsed before the
+    de-duplication shuffle so that only the narrow click columns move.
+    Redelivered copies repeat the whole row, so the shuffle is one hash
+    exchange on the message key followed by a row-level ``distinct`` in each
+    task; with copies rare, a map-side pre-aggregation would cost more than
+    it saves. ``event_time`` is derived after the shuffle.
     """
-    parsed = parse_messages(topic_values(click_lines, topic))
-    return parsed.dropDuplicates(["msg_partition", "msg_offset"])
+    narrow = _narrow_clicks(topic_values(click_lines, topic))
+    unique = narrow.repartition("msg_partition", "msg_offset").distinct()
+    return unique.withColumn("event_time", F.timestamp_millis("ts_ms")).select(*CLICK_COLUMNS)
 
 
 def read_clicks(spark: SparkSession, base_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
