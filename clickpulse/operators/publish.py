@@ -44,8 +44,10 @@ def publish_ordered(clicks: DataFrame, partitions: int = OUT_PARTITIONS) -> Data
     """
     base = (clicks.select("user_id", "ts_ms")
             .withColumn("out_partition", key_partition(F.col("user_id"), partitions)))
+    # The partition column leads the sort order: a partitioned file writer
+    # requires that ordering and would otherwise re-sort, losing time order.
     laid_out = (base.repartition(partitions, "out_partition")
-                .sortWithinPartitions("user_id", "ts_ms"))
+                .sortWithinPartitions("out_partition", "user_id", "ts_ms"))
     second = floor_to(F.col("ts_ms"), 1000)
     return laid_out.select(
         F.col("user_id").alias("key"),
