@@ -68,7 +68,7 @@ def test_published_messages_keep_each_user_in_one_partition_in_time_order(spark,
     per_key = written.groupBy("key").agg(F.countDistinct("out_partition").alias("n"))
     assert per_key.filter("n > 1").count() == 0
     assert written.filter("value = 'u1;-2000'").count() == 1
-    for part in range(5):
+    for part in sorted(r.out_partition for r in written.select("out_partition").distinct().collect()):
         files = spark.read.parquet(f"{out}/out_partition={part}").collect()
         last: dict[str, int] = {}
         for r in files:
