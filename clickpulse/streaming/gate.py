@@ -10,9 +10,13 @@ to its end, and only clicks before that time are admitted (the flagged
 window's own clicks still pass, as in the batch gate).
 
 For input ordered per user this admits exactly what ``gate_clicks`` admits
-on the whole table, however the stream is cut into micro-batches. Blocked
-users keep their state; other users' state expires once the watermark passes
-the end of their current window.
+on the whole table, however the stream is cut into micro-batches. The gate
+drops no click for being late in event time: a user's click behind another
+user's newer clicks is still judged on that user's own state. Blocked users
+keep their state for good; an unblocked user's state expires after
+``idle_ms`` of arrival (broker) time without clicks. All of one user's clicks of a micro-batch
+meet in one pandas frame, so a hot user's share of a micro-batch bounds the
+memory of that task: size micro-batches (``maxOffsetsPerTrigger``) for it.
 """
 
 from __future__ import annotations
@@ -22,22 +26,27 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickpulse.functions.workers import ship_by_value
 from clickpulse.operators.bots import drop_flagged_clicks
 from clickpulse.streaming.source import run_available
-from clickpulse.streaming.windows import watermarked_clicks
 
 ship_by_value(__name__)
 
-GATED_SCHEMA = ("user_id STRING, ts_ms BIGINT, event_time TIMESTAMP, msg_partition INT, "
-                "msg_offset BIGINT, broker_time TIMESTAMP")
+GATED_SCHEMA = "user_id STRING, ts_ms BIGINT, msg_partition INT, msg_offset BIGINT, broker_us BIGINT"
 STATE_SCHEMA = "window_start_ms LONG, clicks LONG, blocked_from_ms LONG"
 NOT_BLOCKED = np.iinfo(np.int64).max
+# Arrival time an unblocked user may stay silent before their window count is dropped.
+IDLE_MS = 30 * 60 * 1000
+# How far broker time may run backwards across topic partitions.
+ARRIVAL_DELAY = "10 minutes"
+# Timeout of blocked users: never (9999-12-31).
+NEVER_MS = 253402300799999
 
 
-def _gate_function(window_ms: int, threshold: int):
+def _gate_function(window_ms: int, threshold: int, idle_ms: int):
     def gate(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
@@ -52,29 +61,46 @@ def _gate_function(window_ms: int, threshold: int):
         flagged = windows[counts > threshold]
         if len(flagged):
             blocked_from = min(blocked_from, int(flagged.min()) + window_ms)
-        admitted = batch[ts < blocked_from]
-        if len(admitted):
-            yield admitted[["user_id", "ts_ms", "event_time", "msg_partition",
-                            "msg_offset", "broker_time"]]
+        broker_us = batch["broker_time"].to_numpy(dtype="datetime64[us]").astype(np.int64)
+        keep = ts < blocked_from
+        if keep.any():
+            yield pd.DataFrame({"user_id": batch["user_id"][keep], "ts_ms": ts[keep],
+                                "msg_partition": batch["msg_partition"][keep],
+                                "msg_offset": batch["msg_offset"][keep], "broker_us": broker_us[keep]})
         if len(windows) and (window_start is None or windows[-1] >= window_start):
             window_start, carried = int(windows[-1]), int(counts[-1])
         state.update((window_start, int(carried), int(blocked_from)))
-        if blocked_from == NOT_BLOCKED and window_start is not None:
-            state.setTimeoutTimestamp(window_start + window_ms)
+        if blocked_from == NOT_BLOCKED:
+            state.setTimeoutTimestamp(int(broker_us.max() // 1000) + idle_ms)
+        else:
+            state.setTimeoutTimestamp(NEVER_MS)
     return gate
 
 
-def stream_bot_gate(clicks: DataFrame, window_s: int = 60, threshold: int = 80) -> DataFrame:
-    """Admitted clicks of a watermarked click stream (append mode)."""
-    return clicks.groupBy("user_id").applyInPandasWithState(
-        _gate_function(window_s * 1000, threshold), GATED_SCHEMA, STATE_SCHEMA,
+def stream_bot_gate(clicks: DataFrame, window_s: int = 60, threshold: int = 80,
+                    idle_ms: int = IDLE_MS, arrival_delay: str = ARRIVAL_DELAY) -> DataFrame:
+    """Admitted clicks of a click stream (append mode).
+
+    The state clock is the broker (arrival) time with a watermark trailing by
+    ``arrival_delay``: arrival time only moves forward in the feed, so no
+    click is held back as late, and an unblocked user's state expires once
+    ``idle_ms`` of arrival time passes without their clicks. Click times
+    cross into pandas as ms; the output timestamps are rebuilt afterwards.
+    """
+    timed = (clicks.select("user_id", "ts_ms", "msg_partition", "msg_offset", "broker_time")
+             .withWatermark("broker_time", arrival_delay))
+    admitted = timed.groupBy("user_id").applyInPandasWithState(
+        _gate_function(window_s * 1000, threshold, idle_ms), GATED_SCHEMA, STATE_SCHEMA,
         "append", GroupStateTimeout.EventTimeTimeout)
+    return admitted.select("user_id", "ts_ms", F.timestamp_millis("ts_ms").alias("event_time"),
+                           "msg_partition", "msg_offset",
+                           F.timestamp_micros("broker_us").alias("broker_time"))
 
 
 def run_bot_gate(clicks: DataFrame, out_dir: str, checkpoint: str, window_s: int = 60,
-                 threshold: int = 80, delay: str = "1 millisecond") -> None:
+                 threshold: int = 80, idle_ms: int = IDLE_MS) -> None:
     """Write the clicks the live gate admits from a click stream, exactly once per batch."""
-    admitted = stream_bot_gate(watermarked_clicks(clicks, delay), window_s, threshold)
+    admitted = stream_bot_gate(clicks, window_s, threshold, idle_ms)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")

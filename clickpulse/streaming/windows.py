@@ -10,6 +10,13 @@ that has already been emitted is dropped as late.
 These are Spark's own streaming ``window`` and ``session_window``
 aggregations: partial aggregation per micro-batch, state in the state store
 keyed by user, eviction by watermark.
+
+The watermark runs on a shifted clock, ``wm_time``, on which the earliest
+valid click time (0001-01-01) is the epoch. Spark starts every query with a
+watermark of 0, which on the plain clock would treat clicks before 1970 as
+late even in the first micro-batch; on the shifted clock every valid click
+is after it. The shift is a whole number of days, so windows that divide a
+day stay aligned to the real epoch, and results are shifted back to real ms.
 """
 
 from __future__ import annotations
@@ -17,28 +24,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickpulse.functions.parsing import MIN_EVENT_MS
 from clickpulse.operators.visits import visit_aggregates
 
 WATERMARK_DELAY = "1 millisecond"
+# Offset of the watermark clock: 0001-01-01T00:00:00Z becomes its epoch.
+# 62135596800000 ms is exactly 719162 days.
+CLOCK_SHIFT_MS = -MIN_EVENT_MS
 
 
 def watermarked_clicks(clicks: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Declare ``event_time`` as the event-time column, trailing by ``delay``."""
-    return clicks.withWatermark("event_time", delay)
+    """Declare the click time as event time (column ``wm_time``), trailing by ``delay``."""
+    shifted = F.timestamp_millis(F.col("ts_ms") + F.lit(CLOCK_SHIFT_MS))
+    return clicks.withColumn("wm_time", shifted).withWatermark("wm_time", delay)
+
+
+def _window_start_offset(size_ms: int) -> str | None:
+    offset = (-CLOCK_SHIFT_MS) % size_ms
+    return f"{offset} milliseconds" if offset else None
 
 
 def stream_tumbling_counts(clicks: DataFrame, window_s: int = 60) -> DataFrame:
     """Per-user tumbling windows, emitted once after the watermark passes their end."""
-    w = F.window("event_time", f"{window_s} seconds")
+    start = _window_start_offset(window_s * 1000)
+    w = (F.window("wm_time", f"{window_s} seconds", startTime=start) if start
+         else F.window("wm_time", f"{window_s} seconds"))
     counted = clicks.groupBy("user_id", w.alias("w")).agg(*visit_aggregates())
-    return counted.select("user_id", F.unix_millis("w.start").alias("window_start_ms"),
-                          F.unix_millis("w.end").alias("window_end_ms"),
+    shift = F.lit(CLOCK_SHIFT_MS)
+    return counted.select("user_id", (F.unix_millis("w.start") - shift).alias("window_start_ms"),
+                          (F.unix_millis("w.end") - shift).alias("window_end_ms"),
                           "first_ms", "last_ms", "clicks")
 
 
 def stream_sessions(clicks: DataFrame, gap_s: int = 60) -> DataFrame:
     """Per-user inactivity sessions, emitted once after the gap has passed."""
-    s = F.session_window("event_time", f"{gap_s} seconds")
+    s = F.session_window("wm_time", f"{gap_s} seconds")
     merged = clicks.groupBy("user_id", s.alias("s")).agg(*visit_aggregates())
     return merged.select("user_id", "first_ms", "last_ms", "clicks",
                          (F.col("last_ms") + F.lit(gap_s * 1000)).alias("closed_at_ms"))
