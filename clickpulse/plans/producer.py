@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.operators import bots, publish
+from clickpulse.operators import bots, classifier, publish
 from clickpulse.sources.stores import list_bots as stored_bots
 from clickpulse.sources.stores import read_spider_flags
 from clickpulse.sources.topic import read_clicks
@@ -57,6 +57,12 @@ def blocklist_audit(spark: SparkSession, base_dir: str, window_s: int = WINDOW_S
                                 bots.detected_blocklist(clicks, window_s, threshold))
 
 
+def learned_bot_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-user bot scores learned from click-rate features and the stored flags."""
+    return classifier.learned_bot_scores(read_clicks(spark, base_dir),
+                                         read_spider_flags(spark, base_dir))
+
+
 def encode_click_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish.encode_click_lines(read_clicks(spark, base_dir))
 
