@@ -11,7 +11,7 @@ a declarative aggregate, so hot users are combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.ranking import decimal_text, top_k
@@ -85,11 +85,6 @@ def engagement_board_expiry(durations: DataFrame, as_of_ms: Column, ttl_s: int =
     return latest_engagement(live)
 
 
-def latest_click_time(clicks: DataFrame) -> Column:
-    """The largest click time, as a scalar subquery column."""
-    return clicks.agg(F.max("ts_ms")).scalar()
-
-
 def dashboard_boards(engagement_now: DataFrame, last_seen: DataFrame, k: int = TOP_K) -> DataFrame:
     """The dashboard: top engaged users after expiry and the most recent bots, as text."""
     engaged = (top_k(engagement_now, "duration_ms", "user_id", k)
@@ -137,3 +132,88 @@ def spider_flag_merge(spider_flags: DataFrame, blocklist: DataFrame) -> DataFram
     detected = blocklist.select(F.col("user_id").alias("field"), F.lit(BOT_FLAG).alias("new_value"))
     return (spider_flags.select("field", "value").join(detected, "field", "full_outer")
             .select("field", F.coalesce(F.col("new_value"), F.col("value")).alias("value")))
+
+
+def session_rollup(windows: DataFrame, gap_ms: int, threshold: int) -> DataFrame:
+    """Per user and session: start, end, latest window and flagged windows.
+
+    Valid when the windows are one gap long, so that they are also the
+    session slots (see ``sessions``). The windows are exchanged once by user;
+    a running-max window numbers the sessions and an aggregate reduces each,
+    keeping the user partitioning for any per-user aggregate that follows.
+    """
+    ordered = Window.partitionBy("user_id").orderBy("first_ms", "last_ms")
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev_end = F.max("last_ms").over(before)
+    starts = F.when(prev_end.isNull() | (F.col("first_ms") - prev_end > F.lit(gap_ms)), 1).otherwise(0)
+    flagged = F.col("clicks") > F.lit(threshold)
+    numbered = (windows.select("user_id", "window_end_ms", "first_ms", "last_ms", "clicks")
+                .withColumn("starts", starts)
+                .withColumn("session_no", F.sum("starts").over(upto)))
+    return numbered.groupBy("user_id", "session_no").agg(
+        F.min("first_ms").alias("s_first"), F.max("last_ms").alias("s_last"),
+        F.max_by("clicks", "window_end_ms").alias("w_clicks"), F.max("window_end_ms").alias("w_end"),
+        F.min(F.when(flagged, F.col("window_end_ms"))).alias("flag_end"),
+        F.max(F.when(flagged, F.col("last_ms"))).alias("flag_last"))
+
+
+def board_values(windows: DataFrame, gap_ms: int, threshold: int) -> DataFrame:
+    """All four boards' values per user from one pass over the windows.
+
+    The whole consumer job then costs three exchanges (ingest, windows, user),
+    whatever the number of boards. Returns ``user_id, clicks, window_end_ms,
+    duration_ms, closed_at_ms, blocked_from_ms, last_ms``; the last two are
+    null for users never flagged.
+    """
+    closed_at = F.col("s_last") + F.lit(gap_ms)
+    return session_rollup(windows, gap_ms, threshold).groupBy("user_id").agg(
+        F.max_by("w_clicks", "w_end").alias("clicks"), F.max("w_end").alias("window_end_ms"),
+        F.max_by(F.col("s_last") - F.col("s_first"), closed_at).alias("duration_ms"),
+        F.max(closed_at).alias("closed_at_ms"),
+        F.min("flag_end").alias("blocked_from_ms"), F.max("flag_last").alias("last_ms"))
+
+
+def dashboard_in_one_pass(windows: DataFrame, gap_ms: int, threshold: int, as_of_ms: Column,
+                          ttl_s: int = TTL_S, k: int = TOP_K) -> DataFrame:
+    """The dashboard boards from one pass over the windows.
+
+    Per user: the latest session closed since the last board reset, and the
+    last click of the latest flagged window. Both boards are then ranked
+    together by one windowed top-k per board.
+    """
+    closed_at = F.col("s_last") + F.lit(gap_ms)
+    live = closed_at.between(_reset_floor(as_of_ms, ttl_s), as_of_ms)
+    values = session_rollup(windows, gap_ms, threshold).groupBy("user_id").agg(
+        F.max_by(F.when(live, F.col("s_last") - F.col("s_first")), F.when(live, closed_at))
+        .alias("duration_ms"),
+        F.max(F.when(live, closed_at)).alias("closed_at_ms"),
+        F.max("flag_last").alias("last_ms"))
+    entries = F.array(
+        F.struct(F.lit(ENGAGEMENT_BOARD).alias("board"), F.col("duration_ms").alias("score"),
+                 F.col("closed_at_ms").isNotNull().alias("present")),
+        F.struct(F.lit(RECENT_BOTS_BOARD).alias("board"), F.col("last_ms").alias("score"),
+                 F.col("last_ms").isNotNull().alias("present")))
+    rows = (values.select("user_id", F.explode(entries).alias("e"))
+            .filter("e.present").select("e.board", "user_id", "e.score"))
+    ranked = top_k(rows, "score", "user_id", k, partition_by=["board"])
+    return ranked.select("board", "rank", F.col("user_id").alias("name"),
+                         decimal_text(seconds_of_ms(F.col("score"))).alias("description"))
+
+
+def board_rows(values: DataFrame) -> DataFrame:
+    """``board_values`` as ``(board, member, score, flag)`` rows, one per board and member."""
+    def entry(board: str, score: Column, flag: Column) -> Column:
+        return F.struct(F.lit(board).alias("board"), score.cast("double").alias("score"),
+                        flag.cast("string").alias("flag"))
+    none = F.lit(None)
+    entries = F.array(
+        entry(CLICK_BOARD, F.col("clicks"), none),
+        entry(ENGAGEMENT_BOARD, F.col("duration_ms"), none),
+        entry(RECENT_BOTS_BOARD, F.col("last_ms"), none),
+        entry(BOT_SET, none, F.when(F.col("blocked_from_ms").isNotNull(), F.lit(BOT_FLAG))))
+    rows = values.select(F.col("user_id").alias("member"), F.explode(entries).alias("e"))
+    keep = (F.col("e.board").isin(CLICK_BOARD, ENGAGEMENT_BOARD)
+            | F.col("e.score").isNotNull() | F.col("e.flag").isNotNull())
+    return rows.filter(keep).select(F.col("e.board").alias("board"), "member",
+                                    F.col("e.score").alias("score"), F.col("e.flag").alias("flag"))

@@ -12,9 +12,10 @@ aggregation once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickpulse.operators import boards, bots, sessions, visits
-from clickpulse.sources.topic import read_clicks
+from clickpulse.sources.topic import latest_click_ms, read_click_lines, read_clicks
 
 WINDOW_S = 60
 GAP_S = 60
@@ -91,9 +92,11 @@ def top_clickers(spark: SparkSession, base_dir: str, k: int = boards.TOP_K) -> D
 
 def final_board_state(spark: SparkSession, base_dir: str, window_s: int = WINDOW_S,
                       gap_s: int = GAP_S, threshold: int = THRESHOLD) -> DataFrame:
-    """All four stores from one pass: windows feed the sessions, bots and click board."""
+    """All four stores. With one-gap windows, one per-user pass computes every board."""
     c = clicks(spark, base_dir)
     w = windows_of(c, window_s)
+    if window_s == gap_s:
+        return boards.board_rows(boards.board_values(w, gap_s * 1000, threshold))
     flagged = bots.flagged_windows(w, threshold)
     return boards.final_board_state(
         boards.latest_click_count(w),
@@ -104,28 +107,36 @@ def final_board_state(spark: SparkSession, base_dir: str, window_s: int = WINDOW
 
 def click_board_expiry(spark: SparkSession, base_dir: str, ttl_s: int = boards.TTL_S,
                        as_of_ms: int | None = None) -> DataFrame:
-    c = clicks(spark, base_dir)
-    as_of = boards.latest_click_time(c) if as_of_ms is None else _lit(as_of_ms)
-    return boards.click_board_expiry(windows_of(c), as_of, ttl_s)
+    as_of = _as_of(spark, base_dir, as_of_ms)
+    return boards.click_board_expiry(windows_of(clicks(spark, base_dir)), as_of, ttl_s)
 
 
 def engagement_board_expiry(spark: SparkSession, base_dir: str, ttl_s: int = boards.TTL_S,
                             as_of_ms: int | None = None) -> DataFrame:
-    c = clicks(spark, base_dir)
-    as_of = boards.latest_click_time(c) if as_of_ms is None else _lit(as_of_ms)
-    return boards.engagement_board_expiry(sessions_of(c), as_of, ttl_s)
+    as_of = _as_of(spark, base_dir, as_of_ms)
+    return boards.engagement_board_expiry(sessions_of(clicks(spark, base_dir)), as_of, ttl_s)
 
 
 def dashboard_boards(spark: SparkSession, base_dir: str, ttl_s: int = boards.TTL_S,
-                     as_of_ms: int | None = None, threshold: int = THRESHOLD) -> DataFrame:
+                     as_of_ms: int | None = None, threshold: int = THRESHOLD,
+                     window_s: int = WINDOW_S, gap_s: int = GAP_S) -> DataFrame:
+    """The dashboard read; with one-gap windows, both boards come from one per-user pass."""
+    as_of = _as_of(spark, base_dir, as_of_ms)
     c = clicks(spark, base_dir)
-    as_of = boards.latest_click_time(c) if as_of_ms is None else _lit(as_of_ms)
-    w = windows_of(c)
-    engagement_now = boards.engagement_board_expiry(sessions_of(c, windows_df=w), as_of, ttl_s)
+    w = windows_of(c, window_s)
+    if window_s == gap_s:
+        return boards.dashboard_in_one_pass(w, gap_s * 1000, threshold, as_of, ttl_s)
+    engagement_now = boards.engagement_board_expiry(sessions_of(c, gap_s, window_s), as_of, ttl_s)
     last_seen = bots.bot_last_seen(bots.flagged_windows(w, threshold))
     return boards.dashboard_boards(engagement_now, last_seen)
 
 
-def _lit(value: int):
-    from pyspark.sql import functions as F
+def _as_of(spark: SparkSession, base_dir: str, as_of_ms: int | None):
+    """``as_of_ms``, or by default the largest click time of the topic."""
+    if as_of_ms is None:
+        as_of_ms = latest_click_ms(read_click_lines(spark, base_dir))
+    return _lit(as_of_ms)
+
+
+def _lit(value: int | None):
     return F.lit(value).cast("bigint")

@@ -96,6 +96,17 @@ def read_clicks(spark: SparkSession, base_dir: str, topic: str = DEFAULT_TOPIC)
     return ingest_clicks(read_click_lines(spark, base_dir), topic)
 
 
+def latest_click_ms(click_lines: DataFrame, topic: str = DEFAULT_TOPIC) -> int | None:
+    """The largest click time of a topic (one scalar, computed now).
+
+    A maximum is not changed by redelivered copies, so this reads the parsed
+    lines without the de-duplication shuffle. It is evaluated once and used
+    as a literal, instead of a subquery that the optimizer would copy into
+    every expression that refers to it.
+    """
+    return _narrow_clicks(topic_values(click_lines, topic)).agg(F.max("ts_ms")).collect()[0][0]
+
+
 def redelivered_messages(click_lines: DataFrame) -> DataFrame:
     """Messages delivered more than once, with their number of copies."""
     return (click_lines.groupBy("topic", "msg_partition", "msg_offset")
