@@ -106,17 +106,22 @@ def bot_burst_episodes(flagged: DataFrame) -> DataFrame:
             .drop("episode"))
 
 
-def blocklist_audit(clicks: DataFrame, spider_flags: DataFrame, blocklist: DataFrame) -> DataFrame:
-    """Stored flags against detected bots, with each user's number of clicks."""
+def blocklist_audit(windows: DataFrame, spider_flags: DataFrame,
+                    threshold: int = THRESHOLD) -> DataFrame:
+    """Stored bot flags against bots detected in the windows, with each user's clicks.
+
+    One per-user aggregate over the windows gives both the click count and
+    whether the user was flagged; it is joined once with the stored flags.
+    """
+    per_user = (windows.groupBy("user_id")
+                .agg(F.sum("clicks").alias("clicks"),
+                     F.max((F.col("clicks") > F.lit(threshold)).cast("int")).alias("flagged")))
     stored = flagged_users(spider_flags).withColumn("stored_flag", F.lit(True))
-    detected = blocklist.select("user_id").withColumn("detected", F.lit(True))
-    audit = stored.join(detected, "user_id", "full_outer")
-    counts = (clicks.join(audit.select("user_id"), "user_id", "left_semi")
-              .groupBy("user_id").agg(F.count(F.lit(1)).alias("clicks")))
-    return (audit.join(counts, "user_id", "left")
+    audit = per_user.join(stored, "user_id", "full_outer")
+    return (audit.filter(F.col("stored_flag").isNotNull() | (F.col("flagged") == 1))
             .select("user_id",
                     F.coalesce("stored_flag", F.lit(False)).alias("stored_flag"),
-                    F.coalesce("detected", F.lit(False)).alias("detected"),
+                    F.coalesce(F.col("flagged") == 1, F.lit(False)).alias("detected"),
                     F.coalesce("clicks", F.lit(0)).cast("bigint").alias("clicks")))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from clickpulse.functions.ranking import top_k
 from clickpulse.functions.timecols import epoch_ms_of, floor_to, hour_start_of, utc_date_of_ms
 from clickpulse.functions.workers import ship_by_value
+from clickpulse.session import reliable_checkpoint
 
 ship_by_value(__name__)
 
@@ -36,7 +37,7 @@ QUANTILE_ACCURACY = 10_000
 def heaviest_users(clicks: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` users with most clicks and their share of all clicks."""
     counts = clicks.groupBy("user_id").agg(F.count(F.lit(1)).alias("clicks"))
-    total = clicks.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("clicks")).scalar()
     return (top_k(counts, "clicks", "user_id", k)
             .select("rank", "user_id", "clicks", (F.col("clicks") / total).alias("share")))
 
@@ -79,10 +80,12 @@ def approx_heavy_hitters(clicks: DataFrame) -> DataFrame:
     ``MG_COUNTERS`` users; the summaries are summed per user and pruned once
     more by the ``(MG_COUNTERS + 1)``-th largest sum, which keeps the total
     undercount within ``N / (MG_COUNTERS + 1)`` (summaries are mergeable).
-    Only summaries are shuffled, never the clicks.
+    Only summaries are shuffled, never the clicks. The summaries (at most
+    ``MG_COUNTERS + 1`` rows per task) are materialised once in the shared
+    checkpoint folder, so the total and the cut read them, not the clicks.
     """
-    summaries = clicks.select("user_id").mapInPandas(
-        _misra_gries, "user_id string, c long, is_total boolean")
+    summaries = reliable_checkpoint(clicks.select("user_id").mapInPandas(
+        _misra_gries, "user_id string, c long, is_total boolean"))
     n = summaries.filter("is_total").agg(F.sum("c")).scalar()
     merged = (summaries.filter(~F.col("is_total"))
               .groupBy("user_id").agg(F.sum("c").alias("c")))

@@ -52,9 +52,8 @@ def bot_click_share_hourly(spark: SparkSession, base_dir: str, window_s: int = W
 
 def blocklist_audit(spark: SparkSession, base_dir: str, window_s: int = WINDOW_S,
                     threshold: int = THRESHOLD) -> DataFrame:
-    clicks = read_clicks(spark, base_dir)
-    return bots.blocklist_audit(clicks, read_spider_flags(spark, base_dir),
-                                bots.detected_blocklist(clicks, window_s, threshold))
+    windows = tumbling_click_counts(read_clicks(spark, base_dir), window_s)
+    return bots.blocklist_audit(windows, read_spider_flags(spark, base_dir), threshold)
 
 
 def learned_bot_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
