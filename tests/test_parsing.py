@@ -5,6 +5,7 @@ from __future__ import annotations
 from clickpulse.sources.topic import click_line_rejects, ingest_clicks, parse_click_lines
 from tests.builders import click_lines, rows_of
 
+# Message lines below, including the deliberately malformed ones, are made up for the test.
 ACCEPTED = [
     ("7;1000", ("7", 1000)),
     ("7;2000;extra", ("7", 2000)),
