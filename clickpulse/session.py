@@ -2,12 +2,13 @@
 
 Jobs cut long lineages with reliable ``checkpoint()`` calls or written
 tables. Both live under the folder the cluster names in
-``spark.checkpoint.dir``; the library reads it from the session and never
-falls back to a machine-local folder.
+``spark.checkpoint.dir``; the library reads it from the session. Only a
+single-machine (``local``) session without one gets a folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,18 +44,25 @@ def build_session(master: str | None = None, app_name: str = "clickpulse",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Raises when none is configured: a job that must survive lost executors
-    cannot keep its intermediate results on one machine.
+    Uses ``spark.checkpoint.dir`` (or a folder already set on the context).
+    When none is set, a single-machine session (``local`` master) gets a new
+    folder of its own; on a cluster this raises instead, since a job that must
+    survive lost executors cannot keep intermediate results on one machine.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
-        spark.sparkContext.setCheckpointDir(conf_dir)
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
     ctx_dir = spark.sparkContext.getCheckpointDir()
     if ctx_dir:
         return ctx_dir.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        own = tempfile.mkdtemp(prefix="clickpulse-checkpoints-")
+        spark.sparkContext.setCheckpointDir(own)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
-        "no checkpoint folder: set spark.checkpoint.dir to a shared folder")
+        "no checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
