@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.operators.sessions import session_durations, sessions_from_windows
+from clickpulse.session import reliable_checkpoint
 from clickpulse.operators.visits import tumbling_click_counts
 from clickpulse.sources.stores import flagged_users
 
@@ -92,8 +93,13 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def learned_bot_scores(clicks: DataFrame, spider_flags: DataFrame) -> DataFrame:
-    """Train on the stored flags and score every user seen in the clicks."""
-    data = labelled(user_features(clicks), spider_flags).cache()
+    """Train on the stored flags and score every user seen in the clicks.
+
+    The per-user features are materialised once in the shared checkpoint
+    folder: the class share, the scaler, the regression and the scoring all
+    read that one row per user instead of recomputing it from the clicks.
+    """
+    data = labelled(reliable_checkpoint(user_features(clicks)), spider_flags)
     model = fit(data)
     out = score(model, data).select(
         "user_id", "clicks", "active_minutes", "sessions", "max_per_minute",
