@@ -106,3 +106,30 @@ def test_sessions_match_a_brute_force_scan_in_any_row_order(spark, events, gap_s
                   "user_id", "first_ms", "last_ms", "clicks")
     assert got == _brute_sessions(events, gap_s * 1000)
     assert sum(r[3] for r in got) == len(events)
+
+
+def test_one_pass_boards_equal_the_composed_operators(spark):
+    from pyspark.sql import functions as F
+    # Made-up traffic: sessions that close before, inside and after the board
+    # period, and two bots, one of which returns.
+    rows = (every("a", 5, 0, 20000) + every("a", 3, 300000, 1000) + [("b", 190000), ("b", 250000)]
+            + every("bot1", 90, 120000, 500) + every("bot2", 81, 0, 100) + every("bot2", 81, 360000, 100)
+            + [("c", 359000), ("", 200000), (" a", 230000)])
+    df = clicks(spark, rows)
+    windows = visits.tumbling_click_counts(df)
+    durations = sessions.session_durations(sessions.sessions_from_windows(windows))
+    flagged = bots.flagged_windows(windows)
+    cols = ["board", "member", "score", "flag"]
+    composed = boards.final_board_state(boards.latest_click_count(windows),
+                                        boards.latest_engagement(durations),
+                                        bots.bot_last_seen(flagged), bots.bot_blocklist(flagged))
+    one_pass = boards.board_rows(boards.board_values(windows, 60000, 80))
+    assert rows_of(one_pass, *cols) == rows_of(composed, *cols)
+    for as_of in [250000, 300000, 370000, 480000]:
+        expected = boards.dashboard_boards(
+            boards.engagement_board_expiry(durations, F.lit(as_of), 120), bots.bot_last_seen(flagged))
+        got = boards.dashboard_in_one_pass(windows, 60000, 80, F.lit(as_of), 120)
+        cols2 = ["board", "rank", "name", "description"]
+        assert rows_of(got, *cols2) == rows_of(expected, *cols2), as_of
+        if as_of in (300000, 370000):
+            assert got.filter("board = 'EngagementTime'").count() > 0
