@@ -73,3 +73,14 @@ def test_burst_episodes_merge_back_to_back_flagged_windows(spark):
     got = rows_of(bots.bot_burst_episodes(flagged), "user_id", "first_start_ms", "last_end_ms",
                   "windows", "clicks")
     assert got == [("b", 0, 120000, 2, 171), ("b", 180000, 240000, 1, 85)]
+
+
+def test_gate_without_broadcast_equals_the_broadcast_gate(spark):
+    from clickpulse.operators.joins import broadcast_if_small
+    df = _returning_bot(spark)
+    blocklist = bots.detected_blocklist(df)
+    broadcast = bots.apply_blocklist(df, broadcast_if_small(blocklist))
+    shuffled = bots.apply_blocklist(df, broadcast_if_small(blocklist, max_rows=0))
+    plan = shuffled._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" not in plan or "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+    assert rows_of(shuffled, "msg_offset") == rows_of(broadcast, "msg_offset")
