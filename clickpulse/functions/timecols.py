@@ -35,13 +35,18 @@ def seconds_of_ms(ms: Column) -> Column:
 
 
 def utc_date_of_ms(ms: Column) -> Column:
-    """UTC calendar date of an epoch-ms value (the session time zone is UTC)."""
-    return F.to_date(F.timestamp_millis(ms))
+    """UTC calendar date of an epoch-ms value, whatever the session time zone."""
+    return F.date_from_unix_date(((ms - F.pmod(ms, F.lit(DAY_MS))) / F.lit(DAY_MS)).cast("int"))
+
+
+def utc_date_of(ts: Column) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return utc_date_of_ms(F.unix_millis(ts))
 
 
 def hour_start_of(ts: Column) -> Column:
-    """First instant of the UTC hour holding ``ts``."""
-    return F.date_trunc("hour", ts)
+    """First instant of the UTC hour holding ``ts``, whatever the session time zone."""
+    return F.timestamp_millis(floor_to(F.unix_millis(ts), HOUR_MS))
 
 
 def epoch_ms_of(ts: Column) -> Column:

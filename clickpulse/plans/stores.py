@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpulse.functions.timecols import utc_date_of
 from clickpulse.operators import boards, bots, profiles, sessions
 from clickpulse.plans import consumer
 from clickpulse.session import scratch_path
@@ -103,7 +104,7 @@ def run_daily_sessions(clicks: DataFrame, state_root: str, gap_s: int = GAP_S) -
     """
     spark = clicks.sparkSession
     arrivals_dir = f"{state_root}/arrivals"
-    (clicks.withColumn("run_date", F.to_date("broker_time"))
+    (clicks.withColumn("run_date", utc_date_of(F.col("broker_time")))
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("run_date").parquet(arrivals_dir))
     arrivals = spark.read.parquet(arrivals_dir)
