@@ -133,3 +133,20 @@ def test_one_pass_boards_equal_the_composed_operators(spark):
         assert rows_of(got, *cols2) == rows_of(expected, *cols2), as_of
         if as_of in (300000, 370000):
             assert got.filter("board = 'EngagementTime'").count() > 0
+
+
+def test_utc_days_and_hours_do_not_follow_the_session_time_zone(spark):
+    from pyspark.sql import functions as F
+
+    from clickpulse.functions.timecols import hour_start_of, utc_date_of_ms
+    import datetime as dt
+    df = spark.createDataFrame([(-1,), (0,), (86_399_999,), (5_400_000,)], "ms long")
+    spark.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+    try:
+        got = [(r.d, r.h) for r in df.orderBy("ms").select(
+            utc_date_of_ms(F.col("ms")).alias("d"),
+            F.unix_millis(hour_start_of(F.timestamp_millis("ms"))).alias("h")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [(dt.date(1969, 12, 31), -3_600_000), (dt.date(1970, 1, 1), 0),
+                   (dt.date(1970, 1, 1), 3_600_000), (dt.date(1970, 1, 1), 82_800_000)]
