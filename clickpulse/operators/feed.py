@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.parsing import is_click_line, user_id_of
+from clickpulse.functions.timecols import floor_to
 from clickpulse.operators.joins import broadcast_if_small
 from clickpulse.sources.topic import DEFAULT_TOPIC
 
@@ -72,7 +73,7 @@ def ascending_time_violations(clicks: DataFrame, block: int = OFFSET_BLOCK) -> D
     and only the running maximum inside one block is an ordered window. No
     task ever orders a whole topic partition.
     """
-    with_block = clicks.withColumn("block", F.floor(F.col("msg_offset") / F.lit(block)))
+    with_block = clicks.withColumn("block", floor_to(F.col("msg_offset"), block))
     block_max = with_block.groupBy("msg_partition", "block").agg(F.max("ts_ms").alias("block_max"))
     earlier_blocks = (Window.partitionBy("msg_partition").orderBy("block")
                       .rowsBetween(Window.unboundedPreceding, -1))
