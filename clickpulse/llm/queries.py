@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import line_dedup, mixture, near_text, pieces, quality, sharding
+from clickpulse.llm import line_dedup, mixture, near_text, near_vectors, nearest, passages, pieces, quality, sharding
+from clickpulse.llm import personal_data as pii
 
 SHARDS = 24
 KEEP_SCORE = 0.3
@@ -84,3 +85,28 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near-duplicate documents each document belongs to."""
     return near_text.near_duplicate_texts(table(spark, base_dir, "documents"),
                                           near_text.Similarity(words=3, percent=85))
+
+
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near-equal embeddings each embedding belongs to."""
+    return near_vectors.near_duplicate_vectors(table(spark, base_dir, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 rows most similar to every twentieth embedding."""
+    return nearest.top_inner_products(table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages of documents that an earlier document also holds."""
+    return passages.repeated_passages(table(spark, base_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data of every document: counts by form, a digest, and all spans."""
+    found = pii.find_personal_data(table(spark, base_dir, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    fixed = F.filter("spans", lambda s: s.kind != pii.OTHER)
+    return found.select("doc_id", *map(count, pii.FORMS),
+                        F.sha2(pii.spans_text(fixed).cast("binary"), 256).alias("base_sha256"),
+                        pii.spans_text(F.col("spans")).alias("spans"))
