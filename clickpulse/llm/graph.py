@@ -56,14 +56,14 @@ def in_blocks(members: DataFrame, group: str, member: str, blocks: str) -> DataF
 
 def spanning_links(stops: np.ndarray, apart: np.ndarray, part: np.ndarray,
                    alike: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect whatever ``alike`` connects within groups of neighbouring rows.
+    """Links that connect whatever ``alike`` connects within groups of neighbouring rows, each to its first row.
 
     ``stops[i]`` is the end of row i's group; where ``apart`` is set only rows
     of different ``part`` are compared. Rows already connected aren't compared
     again, so a group of mutual copies takes about one comparison a row.
     """
     rows = np.arange(len(stops))
-    label, links, shift = rows.copy(), [], 1
+    label, shift = rows.copy(), 1
     begins = np.append(True, stops[1:] != stops[:-1]) if len(stops) else np.zeros(0, bool)
     first = np.flatnonzero(begins)[np.cumsum(begins) - 1] if len(stops) else rows
     while len(rows := rows[rows + shift < stops[rows]]):
@@ -74,10 +74,10 @@ def spanning_links(stops: np.ndarray, apart: np.ndarray, part: np.ndarray,
             a, b = left[start:start + (1 << 16)], right[start:start + (1 << 16)]
             found = alike(a, b)
             for i, j in zip(a[found].tolist(), b[found].tolist()):
-                if label[i] != label[j]:
+                low, high = sorted((label[i], label[j]))
+                if low != high:
                     group = label[first[i]:stops[i]]
-                    group[group == label[j]] = label[i]
-                    links.append((i, j))
+                    group[group == high] = low
         shift += 1
-    pairs = np.array(links, np.int64).reshape(-1, 2)
-    return pairs[:, 0], pairs[:, 1]
+    linked = np.flatnonzero(label != np.arange(len(stops)))
+    return linked, label[linked]

@@ -106,8 +106,11 @@ def fit(texts: list[str], labels: list[int], filters: int = 12, steps: int = 150
     features = [_chunk_features(t) for t in texts]
     first = np.cumsum([len(f) for f in features]) - [len(f) for f in features]
     x, y = np.vstack(features), np.asarray(labels, np.float32)
-    mean, scale = x.mean(0), 1 / (x.std(0) + 1e-3)  # so that rare pairs learn as fast as common ones
-    x = (x - mean) * scale
+    del features
+    mean = x.mean(0)
+    x -= mean
+    scale = 1 / (np.sqrt(np.einsum("ij,ij->j", x, x) / len(x)) + 1e-3)  # so that rare pairs learn as fast as common ones
+    x *= scale
     w = [rng.normal(0, 0.05, (x.shape[1], filters)).astype(np.float32), np.zeros(filters, np.float32),
          rng.normal(0, 0.3, filters + 1).astype(np.float32)]
     moment, spread = [np.zeros_like(a) for a in w], [np.zeros_like(a) for a in w]
