@@ -10,6 +10,7 @@ from clickpulse.functions.timecols import utc_date_of_ms
 from clickpulse.operators import feed
 from clickpulse.sources import topic as topic_src
 from clickpulse.sources.stores import read_offset_commits
+from clickpulse.sources.tables import append_new_messages
 
 DEFAULT_TOPIC = topic_src.DEFAULT_TOPIC
 
@@ -70,20 +71,17 @@ def write_ingest(click_lines: DataFrame, clicks_out: str, quarantine_out: str,
                  topic: str = DEFAULT_TOPIC) -> None:
     """Ingest one topic copy: accepted clicks by UTC event date, rejects with reasons.
 
-    Both outputs are overwritten as a whole by a rerun over the same input
-    (date partitions are replaced dynamically), so a job stopped midway is
-    simply run again without losing or repeating rows.
+    Both outputs grow by the messages they don't hold yet. A job stopped midway
+    is simply run again, and a run may read only new messages.
     """
     clicks = topic_src.ingest_clicks(click_lines, topic)
-    (clicks.withColumn("event_date", utc_date_of_ms(F.col("ts_ms")))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("event_date").parquet(clicks_out))
+    append_new_messages(clicks.withColumn("event_date", utc_date_of_ms(F.col("ts_ms"))), clicks_out, ["event_date"])
     rejects = (topic_src.topic_values(click_lines, topic)
                .withColumn("reason", reject_reason(F.col("value")))
                .filter(F.col("reason").isNotNull())
                .dropDuplicates(["msg_partition", "msg_offset"])
                .select(F.lit(topic).alias("topic"), "msg_partition", "msg_offset", "value", "reason"))
-    rejects.write.mode("overwrite").parquet(quarantine_out)
+    append_new_messages(rejects, quarantine_out)
 
 
 def resume_and_commit(clicks: DataFrame, offset_commits: DataFrame, out_dir: str,
@@ -91,16 +89,15 @@ def resume_and_commit(clicks: DataFrame, offset_commits: DataFrame, out_dir: str
                       topic: str = DEFAULT_TOPIC, run_time=None) -> DataFrame:
     """Read what the group has not committed, write it, then record new commits.
 
-    The new commit of each partition read is one past the largest offset
-    written. Commits are appended only after the clicks are written, so a
-    failure before the commit repeats the read instead of losing it.
-    Returns the commit rows appended.
+    The new commit of each partition read is one past its largest offset.
+    Commits are appended only after the clicks are written. A failure before
+    the commit repeats the read, and clicks that are stored already aren't
+    written again. Returns the commit rows appended.
     """
     pending = feed.resume_from_committed_offsets(clicks, offset_commits, group_id, topic)
-    pending.write.mode("overwrite").parquet(out_dir)
-    written = clicks.sparkSession.read.parquet(out_dir)
+    append_new_messages(pending, out_dir)
     stamp = F.current_timestamp() if run_time is None else F.lit(run_time).cast("timestamp")
-    commits = (written.groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("committed_offset"))
+    commits = (pending.groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("committed_offset"))
                .select(F.lit(group_id).alias("group_id"), F.lit(topic).alias("topic"),
                        "msg_partition", "committed_offset", stamp.alias("committed_at")))
     commits.write.mode("append").parquet(commits_out)

@@ -10,6 +10,7 @@ from clickpulse.operators import boards, bots, profiles, sessions
 from clickpulse.plans import consumer
 from clickpulse.session import scratch_path
 from clickpulse.sources.stores import read_board_entries, read_history_requests, read_spider_flags
+from clickpulse.sources.tables import read_table, write_table
 from clickpulse.sources.topic import read_clicks
 
 GAP_S = 60
@@ -44,19 +45,17 @@ def session_history_lookup(spark: SparkSession, base_dir: str, gap_s: int = GAP_
                                            session_history_store(spark, base_dir, gap_s))
 
 
-def write_session_history(history: DataFrame, out_dir: str) -> None:
-    """Write sessions partitioned by start date; a rerun replaces the dates it covers."""
-    (history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("session_date").parquet(out_dir))
+def write_session_history(history: DataFrame, out_dir: str) -> DataFrame:
+    """Store sessions by start date and read the table back.
 
-
-def write_table(df: DataFrame, out_dir: str) -> DataFrame:
-    """Write ``df`` as the new version of a stored table and read it back.
-
-    A retried write overwrites the same folder, so it leaves the same state.
+    ``history`` holds all sessions of each user in it and replaces what is
+    stored of them, whatever dates that was on; other users' sessions stay.
     """
-    df.write.mode("overwrite").parquet(out_dir)
-    return df.sparkSession.read.parquet(out_dir)
+    stored = read_table(history.sparkSession, out_dir)
+    if stored is not None:
+        others = stored.join(history.select("user_id").distinct(), "user_id", "left_anti")
+        history = history.unionByName(others)
+    return write_table(history, out_dir, ["session_date"])
 
 
 def write_final_boards(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:

@@ -63,3 +63,10 @@ def test_resume_reads_from_the_holding_commit_and_records_the_next_one(spark, sc
     assert rows_of(read, "msg_partition", "msg_offset") == (
         [(0, i) for i in range(6, 10)] + [(1, i) for i in range(10)])
     assert rows_of(new, "msg_partition", "committed_offset") == [(0, 10), (1, 10)]
+
+    more = resume_and_commit(ingest_clicks(click_lines(spark, [(f"u;{i}", p, i, i) for p in (0, 1) for i in range(14)])),
+                             commits.unionByName(new), f"{scratch_dir}/out", f"{scratch_dir}/commits", run_time=_t(20))
+    read = spark.read.parquet(f"{scratch_dir}/out")
+    assert rows_of(read, "msg_partition", "msg_offset") == (
+        [(0, i) for i in range(6, 14)] + [(1, i) for i in range(14)])
+    assert rows_of(more, "msg_partition", "committed_offset") == [(0, 14), (1, 14)]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.operators import sessions
 from clickpulse.plans import feed, producer, stores
+from clickpulse.sources.tables import read_table, write_table
 from clickpulse.sources.topic import read_click_lines, read_clicks
 from tests.builders import clicks, rows_of
 
@@ -28,12 +29,41 @@ def test_session_history_rerun_adds_no_duplicates(spark, sf_small, scratch_dir):
     history = stores.session_history_store(spark, sf_small)
     out = f"{scratch_dir}/history"
     stores.write_session_history(history, out)
-    stores.write_session_history(history, out)
-    stored = spark.read.parquet(out)
+    stored = stores.write_session_history(history, out)
     assert stored.count() == history.count()
     assert stored.select("user_id", "first_ms").distinct().count() == stored.count()
 
 
+def test_a_session_that_moves_to_the_day_before_leaves_its_old_date(spark, scratch_dir):
+    day, out = 86_400_000, f"{scratch_dir}/history"
+    history = lambda rows: sessions.with_session_date(sessions.session_durations(sessions.user_sessions(clicks(spark, rows)))).select(
+        "user_id", "first_ms", "last_ms", "duration_ms", "clicks", "session_date")
+    stores.write_session_history(history([("a", day + 10), ("b", day + 10)]), out)
+    stored = stores.write_session_history(history([("a", day + 10), ("a", day - 10)]), out)
+    assert rows_of(stored, "user_id", "first_ms", "clicks") == rows_of(
+        spark.createDataFrame([("a", day - 10, 2), ("b", day + 10, 1)], "user_id string, first_ms long, clicks long"),
+        "user_id", "first_ms", "clicks")
+
+
+def test_a_stored_table_can_be_computed_from_its_own_last_version(spark, scratch_dir):
+    out = f"{scratch_dir}/board"
+    assert read_table(spark, out) is None
+    write_table(spark.range(5), out)
+    write_table(read_table(spark, out).union(spark.range(5, 7)), out)
+    assert read_table(spark, out).count() == 7
+
+
+def test_runs_over_new_or_overlapping_messages_keep_every_click_once(spark, scratch_dir):
+    schema = "key string, value string, topic string, msg_partition int, msg_offset long, broker_time timestamp"
+    lines = spark.createDataFrame([(f"u{i}", f"u{i};{1000 + i}" if i % 5 else "bad", "site-clicks", i % 2, i, None)
+                                   for i in range(30)], schema)
+    out, quarantine = f"{scratch_dir}/clicks", f"{scratch_dir}/quarantine"
+    for low, high in ((0, 10), (10, 20), (5, 30), (5, 30)):
+        feed.write_ingest(lines.where(f"msg_offset >= {low} and msg_offset < {high}"), out, quarantine)
+    assert sorted(r.msg_offset for r in spark.read.parquet(out).collect()) == [i for i in range(30) if i % 5]
+    assert sorted(r.msg_offset for r in spark.read.parquet(quarantine).collect()) == [i for i in range(30) if i % 5 == 0]
+
+
 def test_daily_runs_equal_sessions_over_everything_seen_so_far(spark, scratch_dir):
     # Made-up arrivals over three broker days, with late clicks that extend,
     # start and bridge sessions stored by earlier runs.
