@@ -24,7 +24,8 @@ from clickpulse.llm.graph import connected_components, in_blocks
 from clickpulse.llm.vectors import distances, matrix, pivots, usable_vectors
 from clickpulse.session import reliable_checkpoint
 
-BLOCK_VECTORS = 2_000
+BLOCK_VECTORS = 16_000  # a task holds at most about two blocks
+STRIP = 500             # rows compared with a whole task at a time
 SLACK = 1e-9  # for rounding in distances to pivots
 
 
@@ -44,7 +45,7 @@ def near_duplicate_vectors(table: DataFrame, cosine: float = 0.9, cells: int = 1
                                   .withColumn("name2", F.xxhash64(F.lit(1), "vector")))
     nodes = members.groupBy("name", "name2").agg(
         F.min("id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
-    points = pivots(nodes.select(F.col("node").alias("id"), _unit("vector").alias("vector")), cells)
+    points = pivots(nodes.select(F.col("node").alias("id"), "vector"), cells, _unit)
     homes = reliable_checkpoint(_homes(nodes, points))
     found = reliable_checkpoint(_cell_links(_members_of_cells(homes, points, cosine), cosine))
 
@@ -62,12 +63,10 @@ def near_duplicate_vectors(table: DataFrame, cosine: float = 0.9, cells: int = 1
         component.alias("component_id"), (F.col("id") == component).alias("kept"))
 
 
-def _unit(column: str):
-    """The vector at length 1; it is first scaled by its largest component, so that squares stay finite."""
-    largest = F.array_max(F.transform(column, F.abs))
-    scaled = F.transform(column, lambda x: x / largest)
-    length = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x))
-    return F.transform(scaled, lambda x: x / length)
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    """Vectors at length 1, first scaled by their largest component so that squares stay finite."""
+    scaled = vectors / np.abs(vectors).max(1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
 def _homes(nodes: DataFrame, points: np.ndarray) -> DataFrame:
@@ -75,13 +74,15 @@ def _homes(nodes: DataFrame, points: np.ndarray) -> DataFrame:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                to_pivot = distances(matrix(batch.column("vector")), points)
-                home = to_pivot.argmin(1)
+                unit = _unit(matrix(batch.column("vector")))
+                to_pivot = distances(unit, points)
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(unit) + 1, dtype=np.int32) * unit.shape[1]), pa.array(unit.ravel()))
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array(home.astype(np.int32)), pa.array(to_pivot.min(1))],
-                    [*batch.schema.names, "home", "distance"])
+                    [batch.column("node"), batch.column("copies"), lists,
+                     pa.array(to_pivot.argmin(1).astype(np.int32)), pa.array(to_pivot.min(1))],
+                    ["node", "copies", "vector", "home", "distance"])
 
-    return nodes.select("node", "copies", _unit("vector").alias("vector")).mapInArrow(
+    return nodes.select("node", "copies", "vector").mapInArrow(
         assign, "node long, copies long, vector array<double>, home int, distance double")
 
 
@@ -123,35 +124,50 @@ def _cell_links(members: DataFrame, cosine: float) -> DataFrame:
             bounds = np.append(group_starts(table, keys), len(table))
             for start, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                 group = table.slice(start, stop - start)
-                vector, node = matrix(group.column("vector")), group.column("node").to_numpy()
-                home, part = group.column("at_home").to_numpy(), group.column("part").to_numpy()
-                near = _near(vector, cosine) & (home[:, None] | home)
-                if group.column("low")[0] != group.column("high")[0]:
-                    near &= part[:, None] != part
-                np.fill_diagonal(near, False)
-                rows = np.flatnonzero(near.any(1))
-                near = near[np.ix_(rows, rows)]
-                count = near @ group.column("copies").to_numpy()[rows].astype(np.float64)
-                label = np.arange(len(rows))
-                while len(rows):  # the first row each row is connected with
-                    smaller = np.minimum(label, np.where(near, label, len(rows)).min(1))
-                    smaller = np.minimum(smaller, smaller[smaller])
-                    if np.array_equal(smaller, label):
-                        break
-                    label = smaller
+                split = group.column("low")[0] != group.column("high")[0]
+                rows, label, count = _group_links(
+                    matrix(group.column("vector")), group.column("copies").to_numpy(), group.column("at_home").to_numpy(),
+                    group.column("part").to_numpy() if split else None, cosine)
+                node = group.column("node").to_numpy()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(node[rows]), pa.array(node[rows][label]), pa.array(count.astype(np.int64))], ["a", "b", "links"])
+                    [pa.array(node[rows]), pa.array(node[label]), pa.array(count)], ["a", "b", "links"])
 
     return (members.select("cell", "low", "high", "part", "node", "copies", "vector", "at_home")
             .mapInArrow(join, "a long, b long, links long"))
 
 
-def _near(vector: np.ndarray, cosine: float) -> np.ndarray:
-    """Which rows have at least this cosine; single precision decides all but close calls."""
-    single = vector.astype(np.float32)
-    product = single @ single.T
-    doubt = 4e-7 * (vector.shape[1] + 8)
+def _group_links(vector: np.ndarray, copies: np.ndarray, home: np.ndarray, part: np.ndarray | None,
+                 cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows with links, the first row each is connected with, and its number of links.
+
+    Visitors are compared with the cell's own rows only, and with ``part``
+    given only rows of different parts are compared.
+    """
+    single, label, count = vector.astype(np.float32), np.arange(len(vector)), np.zeros(len(vector), np.int64)
+    own = np.flatnonzero(home)
+    for start in range(0, len(own), STRIP):
+        strip = own[start:start + STRIP]
+        near = _near(vector, single, strip, cosine)
+        near[np.arange(len(strip)), strip] = False
+        if part is not None:
+            near &= part[strip, None] != part
+        a, b = np.nonzero(near)
+        count += np.bincount(strip[a], copies[b], len(vector)).astype(np.int64)
+        visits = ~home[b]
+        count += np.bincount(b[visits], copies[strip[a[visits]]], len(vector)).astype(np.int64)
+        bounds = np.searchsorted(a, np.arange(len(strip) + 1))
+        for i in np.flatnonzero(np.diff(bounds)).tolist():
+            met = np.unique(np.append(label[b[bounds[i]:bounds[i + 1]]], label[strip[i]]))
+            if len(met) > 1:
+                label[np.isin(label, met[1:])] = met[0]
+    rows = np.flatnonzero(count)
+    return rows, label[rows], count[rows]
+
+
+def _near(vector: np.ndarray, single: np.ndarray, strip: np.ndarray, cosine: float) -> np.ndarray:
+    """Which rows have at least this cosine with the strip's; single precision decides all but close calls."""
+    product = single[strip] @ single.T
     near = product >= cosine
-    a, b = np.nonzero(np.abs(product - np.float32(cosine)) <= doubt)
-    near[a, b] = np.einsum("ij,ij->i", vector[a], vector[b]) >= cosine
+    a, b = np.nonzero(np.abs(product - np.float32(cosine)) <= 4e-7 * (vector.shape[1] + 8))
+    near[a, b] = np.einsum("ij,ij->i", vector[strip[a]], vector[b]) >= cosine
     return near

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +30,13 @@ def matrix(column) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1) if len(column) else np.zeros((0, 1))
 
 
-def pivots(vectors: DataFrame, count: int) -> np.ndarray:
-    """At most ``count`` vectors far from each other, out of ``PIVOT_SAMPLE`` drawn by a hash of the id."""
+def pivots(vectors: DataFrame, count: int, prepare: Callable[[np.ndarray], np.ndarray] = np.asarray) -> np.ndarray:
+    """At most ``count`` vectors far from each other, out of ``PIVOT_SAMPLE`` drawn by a hash of the id.
+
+    ``prepare`` is applied to the sample first.
+    """
     rows = vectors.orderBy(F.xxhash64("id"), "id", "vector").limit(PIVOT_SAMPLE).select("vector").collect()
-    sample = np.unique(np.array([r.vector for r in rows], np.float64), axis=0) if rows else np.zeros((0, 1))
+    sample = np.unique(prepare(np.array([r.vector for r in rows], np.float64)), axis=0) if rows else np.zeros((0, 1))
     if not len(sample):
         return sample
     chosen, nearest = [0], np.linalg.norm(sample - sample[0], axis=1)
