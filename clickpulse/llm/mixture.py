@@ -131,10 +131,11 @@ def _prefix_cuts(rows: DataFrame, leaves: DataFrame, names: list[str]) -> DataFr
                  .where("place >= low" + (f" and place <= low + {width * 256 - 1}" if level else ""))
                  .groupBy(*names, "low", "rest", offset.alias("step")).agg(F.sum("tokens").alias("tokens")))
         running = F.sum("tokens").over(Window.partitionBy(*names).orderBy("step"))
-        open_ = (parts.withColumn("before", running - F.col("tokens"))
-                 .where("before <= rest and before + tokens > rest")
-                 .select(*names, (F.col("rest") - F.col("before")).alias("rest"),
-                         (F.col("low") + F.col("step") * F.lit(width)).alias("low")))
+        # One row per leaf: stored, its size is known and the rows of a hot leaf needn't meet to join it.
+        open_ = _stored(parts.withColumn("before", running - F.col("tokens"))
+                        .where("before <= rest and before + tokens > rest")
+                        .select(*names, (F.col("rest") - F.col("before")).alias("rest"),
+                                (F.col("low") + F.col("step") * F.lit(width)).alias("low")), "mixture-steps")
     width = 2 ** (PLACE_BITS - 8 * CUT_LEVELS)
     spent = F.sum("tokens").over(Window.partitionBy(*names).orderBy("place"))
     last = (rows.join(open_, names).where(f"place >= low and place <= low + {width - 1}")

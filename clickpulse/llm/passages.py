@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from clickpulse.llm.arrays import mix64, row_slices, run_hashes, text_buffers
+from clickpulse.session import reliable_checkpoint
 
 WINDOW = 16       # bytes the rolling hash remembers, one per bit it has
 CUT_BITS = 5      # a cut in 32 places on average
@@ -91,8 +92,10 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 128, id_col: str = "doc_
     and empty texts have no passages.
     """
     chunks = text_chunks(docs, id_col, text_col)
-    shared = (chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-              .where("first_doc_id < last").drop("last"))
+    # Stored apart from its shuffle, so that the join can split the rows of a digest that very many texts hold.
+    shared = reliable_checkpoint(
+        chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
+        .where("first_doc_id < last").drop("last"))
     repeats = chunks.join(shared, "digest").where("doc_id > first_doc_id")
     text = Window.partitionBy("doc_id").orderBy("start")
     apart = F.coalesce(F.col("start") > F.lag(F.col("start") + F.col("size")).over(text), F.lit(True))
