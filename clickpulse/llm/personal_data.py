@@ -30,7 +30,7 @@ FORMS = {
 OTHER = "id"
 NOTHING = ""         # kind of the one row that every document has besides its matches
 TOKEN = r"(?<!\S)(?=[^\s0-9]*+[0-9])(?=[^\sA-Za-z]*+[A-Za-z])\S{8,}+"
-IP_PART = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 ROUNDS = 3
 MIN_SEEDS = 5        # different seeds a pattern must have brought up

@@ -51,6 +51,14 @@ def test_fixed_forms_equal_plain_expressions_on_random_characters(spark):
     assert {k for t in texts for k, *_ in by_hand(t)} == set(FORMS)
 
 
+def test_addresses_with_zero_parts_are_found(spark):
+    """Made-up lines around reserved addresses."""
+    found = ["10.0.0.1", "127.0.0.1", "192.168.1.0", "0.0.0.0", "1.2.3.00", "010.000.0255.1"]
+    rows = find_personal_data(frame(spark, [f"host {ip} up" for ip in [*found, "10.0.0.256", "0.0.0.0300"]])).collect()
+    assert {r.doc_id: fixed(r) for r in rows} == {
+        **{i: [("ip", 5, 5 + len(ip))] for i, ip in enumerate(found)}, len(found): [], len(found) + 1: []}
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_fixed_forms_equal_plain_expressions_on_stored_documents(spark, data_root, name):
     docs = spark.read.parquet(f"{data_root}/{name}/documents.parquet")
