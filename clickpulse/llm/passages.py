@@ -1,10 +1,11 @@
-"""Passages that repeat across documents, by content-defined chunks.
-
-A gear hash rolls over the bytes of each text and cuts it where the last few
-bytes say so. An insertion thus moves the cuts next to it and no others, and
-a passage that stands in two documents falls into the same chunks in both.
-Chunks are de-duplicated by digest. A run of neighbouring chunks that an
-earlier document also holds is a repeated passage.
+"""Passages that repeat across documents, by digests at places the text itself chooses.
+
+A text is cut where a hash over the next few bytes is the smallest of its
+neighbourhood. An insertion thus moves the cuts next to it and no others, and
+every passage of the minimum length has a cut early enough that the bytes after
+it are still the passage's own. Digests of those bytes name the earliest document
+that has them; the two texts are then compared byte by byte, which gives the
+whole passage and proves that the earlier document holds it.
 """
 
 from __future__ import annotations
@@ -18,91 +19,170 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from clickpulse.llm.arrays import mix64, row_slices, run_hashes, text_buffers
+from clickpulse.llm.arrays import mix64, row_slices, text_buffers
 from clickpulse.session import reliable_checkpoint
 
-WINDOW = 16       # bytes the rolling hash remembers, one per bit it has
-CUT_BITS = 5      # a cut in 32 places on average
-MIN_CHUNK, MAX_CHUNK = 16, 256
+WORD = 8          # bytes that are hashed at once
 SLICE_BYTES = 1 << 20
 
 
-def _cut_places(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Starts of all chunks; every text that isn't empty starts one."""
-    rolled = (mix64(np.arange(256, dtype=np.uint64)) >> np.uint64(48)).astype(np.uint16)[data]
+def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum or maximum of every ``width`` neighbours."""
     reach = 1
-    while reach < WINDOW:  # the hash over 2n bytes from two hashes over n bytes
-        longer = rolled.copy()
-        longer[reach:] += rolled[:-reach] << np.uint16(reach)
-        rolled, reach = longer, 2 * reach
-    letters = np.append((data[1:] & 0xC0) != 0x80, True)  # never cut inside a character
-    places = np.flatnonzero(((rolled >> np.uint16(16 - CUT_BITS)) == 0) & letters) + 1
-    cuts: list[int] = []
-    bounds = np.searchsorted(places, offsets + MIN_CHUNK).tolist()  # so the hash sees bytes of this text alone
-    ends = np.searchsorted(places, offsets).tolist()
-    places = places.tolist()
-    for i, (start, stop) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
-        if start == stop:
-            continue
-        cuts.append(last := start)
-        for place in places[bounds[i]:ends[i + 1]]:
-            if place - last >= MIN_CHUNK:
-                cuts.append(last := place)
-    starts = np.array(cuts, np.int64)
-    lengths = np.diff(np.append(starts, len(data)))
-    parts = -(-lengths // MAX_CHUNK)
-    first = np.cumsum(parts) - parts
-    starts = np.repeat(starts, parts) + (np.arange(parts.sum()) - np.repeat(first, parts)) * MAX_CHUNK
-    for _ in range(3):
-        starts += (data[np.minimum(starts, len(data) - 1)] & 0xC0) == 0x80
-    return np.unique(starts[starts < len(data)])
-
-
-def text_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, start, size, digest`` of every chunk; places and sizes are UTF-8 bytes."""
+    while 2 * reach <= width:  # over 2n values from two results over n values
+        values, reach = extreme(values[:-reach], values[reach:]), 2 * reach
+    rest = width - reach
+    return extreme(values[:-rest], values[rest:]) if rest else values
+
+
+def _cut_places(data: np.ndarray, words: np.ndarray, offsets: np.ndarray, min_bytes: int) -> np.ndarray:
+    """Starts of all chunks; every text that isn't empty starts one."""
+    first = offsets[:-1][np.diff(offsets) > 0]
+    if len(data) < min_bytes:
+        return first
+    window = min_bytes - min_bytes // 2 + 1
+    marks = (mix64(words) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+    marks[(data[:len(marks)] & 0xC0) == 0x80] = np.uint32(0xFFFFFFFF)  # never cut inside a character
+    long = np.diff(offsets) >= min_bytes
+    edges = np.zeros(len(data) + 1, np.int8)  # so a window sees bytes of one text alone
+    edges[offsets[:-1][long]] += 1
+    edges[offsets[1:][long] - min_bytes + 1] -= 1
+    inside = np.cumsum(edges[:len(data) - min_bytes + 1], dtype=np.int8) > 0
+    lowest = np.where(inside, _sliding(np.minimum, marks, window)[:len(inside)], np.uint32(0))
+    best = _sliding(np.maximum, np.pad(lowest, window - 1), window)
+    places = np.flatnonzero(best == marks[:len(best)])
+    # Text that repeats itself has equal marks all along: one in each window is enough.
+    row = np.searchsorted(offsets, places, "right") - 1
+    block = (places - offsets[row]) // window
+    again = (marks[places[1:]] == marks[places[:-1]]) & (block[1:] == block[:-1]) & (row[1:] == row[:-1])
+    return np.union1d(first, places[np.append(True, ~again)[:len(places)]])
+
+
+def _digests(words: np.ndarray, starts: np.ndarray, room: np.ndarray, size: int) -> pa.Array:
+    """A 64-bit hash of the ``size`` bytes from each start; null where the text has fewer."""
+    fits = room >= size
+    at, digest = starts[fits], np.full(int(fits.sum()), size, np.uint64)
+    for place in [*range(0, size - WORD, WORD), size - WORD]:
+        digest = mix64(digest ^ words[at + place])
+    values = np.zeros(len(starts), np.int64)
+    values[fits] = digest.view(np.int64)
+    return pa.array(values, mask=~fits)
+
+
+def text_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 128) -> DataFrame:
+    """``doc_id, start, size, digest, long_digest`` of every chunk; places and sizes are UTF-8 bytes.
+
+    The digests are of the ``min_bytes // 2`` and the ``min_bytes`` bytes from
+    the start of the chunk on, and null where the text ends before.
+    """
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbol = mix64(np.arange(256, dtype=np.uint64))
         for batch in batches:
             data, offsets = text_buffers(batch.column(1))
             ids = batch.column(0).to_numpy()
             for a, b in row_slices(offsets, SLICE_BYTES):
                 own, bounds = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
                 if len(own):
-                    starts = _cut_places(own, bounds)
-                    lengths = np.diff(np.append(starts, len(own)))
+                    words = np.ndarray(max(0, len(own) - WORD + 1), np.uint64, own, strides=(1,)).copy()
+                    starts = _cut_places(own, words, bounds, min_bytes)
                     row = np.searchsorted(bounds, starts, "right") - 1
+                    room = bounds[row + 1] - starts
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(ids[a + row]), pa.array((starts - bounds[row]).astype(np.int32)),
-                         pa.array(lengths.astype(np.int32)), pa.array(run_hashes(symbol[own], lengths).view(np.int64))],
-                        ["doc_id", "start", "size", "digest"])
+                         pa.array(np.diff(np.append(starts, len(own))).astype(np.int32)),
+                         _digests(words, starts, room, min_bytes // 2), _digests(words, starts, room, min_bytes)],
+                        ["doc_id", "start", "size", "digest", "long_digest"])
 
+    if min_bytes < 2 * WORD:
+        raise ValueError(f"min_bytes must be {2 * WORD} at least")
     return (docs.where(F.col(id_col).isNotNull())
             .select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-            .mapInArrow(chunks, "doc_id long, start int, size int, digest long"))
+            .mapInArrow(chunks, "doc_id long, start int, size int, digest long, long_digest long"))
+
+
+def _agreeing(a: np.ndarray, b: np.ndarray) -> int:
+    """How many bytes are equal from the start on."""
+    at, step, most = 0, 256, min(len(a), len(b))
+    while at < most:
+        stop = min(at + step, most)
+        differ = a[at:stop] != b[at:stop]
+        if differ.any():
+            return at + int(differ.argmax())
+        at, step = stop, 2 * step
+    return most
+
+
+def _common_passages(text: np.ndarray, earlier: np.ndarray, seeds: list[tuple[int, int]],
+                     min_bytes: int) -> Iterator[tuple[int, int]]:
+    """Start and end in ``text`` of what both texts hold around places where they agree."""
+    reached = 0
+    for place, other in sorted(seeds):
+        if place + min_bytes // 2 <= reached:
+            continue
+        start = place - _agreeing(text[:place][::-1], earlier[:other][::-1])
+        end = reached = max(reached, place + _agreeing(text[place:], earlier[other:]))
+        while start < end and text[start] & 0xC0 == 0x80:  # whole characters
+            start += 1
+        while start < end < len(text) and text[end] & 0xC0 == 0x80:
+            end -= 1
+        if end - start >= min_bytes:
+            yield start, end
 
 
 def repeated_passages(docs: DataFrame, min_bytes: int = 128, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """``doc_id, start, end, first_doc_id`` of each passage that a smaller id also holds.
 
-    ``start`` and ``end`` are UTF-8 bytes, cut to whole chunks, so a passage can
-    be reported up to two chunks short; passages whose whole chunks come to less
-    than ``min_bytes`` aren't. What repeats inside one document only isn't
-    either. Rows that share an id are one document; rows without an id, null
-    and empty texts have no passages.
+    ``start`` and ``end`` are UTF-8 bytes. ``first_doc_id`` is the smallest id
+    that holds the whole passage. Where no earlier document holds all of a
+    stretch, it is reported in parts, which can overlap; so is one that a later
+    document holds whole but smaller ids hold piece by piece. What repeats
+    inside one document only isn't reported. Rows that share an id are one
+    document; rows without an id, null and empty texts have no passages.
     """
-    chunks = text_chunks(docs, id_col, text_col)
+    # Half of the long digest is enough beside the short one, and shuffles fewer bytes.
+    chunks = (text_chunks(docs, id_col, text_col, min_bytes).where("digest is not null")
+              .select("doc_id", "start", "digest", F.shiftright("long_digest", 32).cast("int").alias("more")))
     # Stored apart from its shuffle, so that the join can split the rows of a digest that very many texts hold.
     shared = reliable_checkpoint(
-        chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
+        chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        .where("first < last").select("digest"))
+    # Long digests can only be shared where short ones are.
+    places = reliable_checkpoint(chunks.join(shared, "digest"))
+    seeds = places.select("doc_id", "start", F.explode(F.array(
+        "digest", F.when(F.col("more").isNotNull(), F.xxhash64("digest", "more")))).alias("digest")).where("digest is not null")
+    holders = reliable_checkpoint(
+        seeds.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"),
+                                    F.min_by("start", "doc_id").alias("first_start"))
         .where("first_doc_id < last").drop("last"))
-    repeats = chunks.join(shared, "digest").where("doc_id > first_doc_id")
-    text = Window.partitionBy("doc_id").orderBy("start")
-    apart = F.coalesce(F.col("start") > F.lag(F.col("start") + F.col("size")).over(text), F.lit(True))
-    return (repeats.withColumn("opens", apart.cast("int")).withColumn("run", F.sum("opens").over(text))
-            .groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("size")).alias("end"),
-                                          F.min("first_doc_id").alias("first_doc_id"))
-            .where(F.col("end") - F.col("start") >= min_bytes).select("doc_id", "start", "end", "first_doc_id"))
+    pairs = (seeds.join(holders, "digest").where("doc_id > first_doc_id").groupBy("doc_id", "first_doc_id")
+             .agg(F.collect_set(F.struct("start", "first_start")).alias("seeds"),
+                  F.min(F.col("first_start") - F.col("start")).alias("least"), F.max(F.col("first_start") - F.col("start")).alias("most")))
+    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
+    # Only what can lie beside the later text is taken of the earlier one, which may be much longer.
+    skipped = F.greatest(F.col("least"), F.lit(0))
+    beside = F.substring("text", skipped + 1, F.col("most") + F.octet_length("later") - skipped)
+    # Both joins read the texts under the same names, so that Spark shuffles them once.
+    later = pairs.join(texts, "doc_id").withColumnsRenamed({"doc_id": "later_doc_id", "text": "later"})
+    both = (later.join(texts, F.col("first_doc_id") == F.col("doc_id"))
+            .select("later_doc_id", "first_doc_id", "seeds", skipped.alias("skipped"), "later", beside.alias("earlier")))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for doc_id, first, places, skip, text, earlier in zip(*batch.columns):
+                places = [(s["start"], s["first_start"] - skip.as_py()) for s in places.as_py()]
+                text, earlier = (np.frombuffer(t.as_buffer(), np.uint8) for t in (text, earlier))
+                found += [(doc_id.as_py(), *span, first.as_py()) for span in _common_passages(text, earlier, places, min_bytes)]
+            if found:
+                kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), kinds)],
+                                                 ["doc_id", "start", "end", "first_doc_id"])
+
+    before = (Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "first_doc_id")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    return (both.mapInArrow(compare, "doc_id long, start int, end int, first_doc_id long")
+            .withColumn("reached", F.coalesce(F.max("end").over(before), F.lit(0)))
+            .where("end > reached").drop("reached"))
 
 
 @F.pandas_udf(StringType())

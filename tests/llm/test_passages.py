@@ -41,6 +41,20 @@ def test_passages_of_fifty_words_are_found_at_any_offset(spark):
     assert all(len(left[i]) < len(texts[i]) - 128 for i in found)
 
 
+def test_all_passages_of_fifty_one_words_are_found_whole(spark):
+    rng = random.Random(14)
+    passages = [words(rng, 51) for _ in range(1500)]
+    around = lambda p: (words(rng, rng.randint(0, 30)) + "|", p, "|" + words(rng, rng.randint(0, 30)))
+    texts = [around(p) for p in passages] + [around(p) for p in passages]
+    rows = repeated_passages(frame(spark, ["".join(t) for t in texts])).collect()
+    found = {r.doc_id: r for r in rows}
+    assert len(rows) == len(passages) and set(found) == set(range(1500, 3000))
+    for i, r in found.items():
+        before, passage, _ = texts[i]
+        assert r.first_doc_id == i - 1500
+        assert r.start <= len(before) and r.end >= len(before) + len(passage)
+
+
 def test_repeated_rows_rows_without_id_and_empty_tables(spark):
     text = words(random.Random(13), 80)
     rows = [(i, text, "en", "web", 1, "x", 1) for i in (3, 3, None)]
