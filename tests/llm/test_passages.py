@@ -55,6 +55,25 @@ def test_all_passages_of_fifty_one_words_are_found_whole(spark):
         assert r.start <= len(before) and r.end >= len(before) + len(passage)
 
 
+def test_the_first_document_holds_the_whole_passage(spark):
+    """Older documents hold single sentences of a passage, or half of it; they aren't named for all of it."""
+    rng = random.Random(15)
+    sentences = [[words(rng, 14) for _ in range(8)] for _ in range(50)]
+    short = [f"{words(rng, 30)} {s[3]} {words(rng, 30)}" for s in sentences]
+    whole = [f"{words(rng, 30)} {' '.join(s)} {words(rng, 30)}" for s in sentences for _ in range(2)]
+    halves = [" ".join([*a[:4], words(rng, 20), *b[4:]]) for a, b in zip(sentences, sentences[1:])]
+    texts = short + whole + halves
+    rows = repeated_passages(frame(spark, texts)).collect()
+    for r in rows:
+        piece = texts[r.doc_id].encode()[r.start:r.end].decode()
+        assert r.first_doc_id == next(i for i, t in enumerate(texts) if piece in t) < r.doc_id
+    named = {(r.doc_id, r.first_doc_id): r.end - r.start for r in rows}
+    for i, s in enumerate(sentences):
+        assert named[50 + 2 * i + 1, 50 + 2 * i] >= len(" ".join(s))
+    for i in range(len(halves)):
+        assert {first for doc, first in named if doc == 150 + i} == {50 + 2 * i, 52 + 2 * i}
+
+
 def test_repeated_rows_rows_without_id_and_empty_tables(spark):
     text = words(random.Random(13), 80)
     rows = [(i, text, "en", "web", 1, "x", 1) for i in (3, 3, None)]
