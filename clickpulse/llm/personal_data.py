@@ -26,10 +26,10 @@ FORMS = {
     "card": r"(?:(?<![0-9])|\G)[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# A token with digits and letters that no fixed form covers.
+# A token with a digit that no fixed form covers.
 OTHER = "id"
 NOTHING = ""         # kind of the one row that every document has besides its matches
-TOKEN = r"(?<!\S)(?=[^\s0-9]*+[0-9])(?=[^\sA-Za-z]*+[A-Za-z])\S{8,}+"
+TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 ROUNDS = 3

@@ -79,5 +79,17 @@ def test_identifiers_of_an_unknown_form_are_found_by_their_context(spark):
     assert all(found[i] == [] for i in range(44, 84))
 
 
+def test_short_and_digit_only_identifiers_are_found_by_their_context(spark):
+    """Made-up contact lines: numbers of no fixed form stand where addresses stand, sizes don't."""
+    rng = random.Random(11)
+    prose = lambda: words(rng, 12)
+    numbers = ["123-45-6789", "5550147", "00417", "K7"]
+    texts = [f"{prose()} contact: user{i}@mail.example.com {prose()}" for i in range(40)]
+    texts += [f"{prose()} contact: {n} {prose()}" for n in numbers] + [f"{prose()} size: {i} {prose()}" for i in range(40)]
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == OTHER]
+             for r in find_personal_data(frame(spark, texts)).collect()}
+    assert found == {i: [numbers[i - 40]] if 40 <= i < 44 else [] for i in range(84)}
+
+
 def test_empty_table(spark):
     assert find_personal_data(frame(spark, ["a"]).where("false")).count() == 0
