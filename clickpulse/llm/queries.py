@@ -6,17 +6,24 @@ there and runs its operator with production parameters over whole tables.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import line_dedup, mixture, near_text, near_vectors, nearest, passages, pieces, quality, sharding
+from clickpulse.llm import (filter_audit, licences, line_dedup, mixture, near_text, near_vectors, nearest, passages, pieces, quality,
+                            sharding)
 from clickpulse.llm import personal_data as pii
+from clickpulse.session import scratch_path
 
 SHARDS = 24
 KEEP_SCORE = 0.3
 LANGUAGE_WEIGHTS = {"en": 5.0, "de": 2.0, "fr": 2.0, "es": 1.0}
+# Phrases that count wherever they stand.
+LICENCE_PHRASES = [licences.Notice("cc-by", "cc by"), licences.Notice("gpl", "general public license"),
+                   licences.Notice("reserved", "all rights reserved")]
+AUDIT_BATCHES = 4   # micro-batches in which the stored files are audited
 FORM_WEIGHTS = {"note": 1.0, "article": 3.0, "book": 2.0}
 
 
@@ -110,3 +117,33 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", *map(count, pii.FORMS),
                         F.sha2(pii.spans_text(fixed).cast("binary"), 256).alias("base_sha256"),
                         pii.spans_text(F.col("spans")).alias("spans"))
+
+
+def licence_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence notices of every document: places of fixed phrases, labels, and how sure the best one is."""
+    found = licences.find_licences(table(spark, base_dir, "documents"), [*LICENCE_PHRASES, *licences.NOTICES])
+    fixed = F.filter("places", lambda p: p.phrase)
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p.label))), ",")
+    return found.select(
+        "doc_id", "n_words", F.size(fixed).cast("long").alias("n_base"), F.get(fixed, F.lit(0)).start.alias("first_word"),
+        F.try_element_at(fixed, F.lit(-1)).start.alias("last_word"), labels(fixed).alias("base_labels"),
+        labels(F.col("places")).alias("labels"), F.coalesce(F.array_max(F.transform("places", lambda p: p.share)), F.lit(0.0)).alias("score"))
+
+
+def text_filters() -> dict[str, Column]:
+    """When a document fails: few words, repeated words, capitals, symbols."""
+    text = F.col("text")
+    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    return {"A": F.size(words) < 200, "B": 100 * F.size(F.array_distinct(words)) < 50 * F.size(words),
+            "C": 100 * F.regexp_count(text, F.lit("[A-Z]")) > 2 * F.char_length(text), "D": text.rlike("[#$%&*|]")}
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each of five filters (the last drops copies) removes from every source, in every order."""
+    # A pattern: streams take a plain path for a folder, and the table may be one file.
+    path = f"{base_dir}/{{documents}}.parquet"
+    stored = spark.read.parquet(path)
+    files = math.ceil(len(stored.inputFiles()) / AUDIT_BATCHES)
+    docs = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", max(1, files)).parquet(path)
+    counters = filter_audit.count_failures(docs, table(spark, base_dir, "labels"), text_filters(), "E", scratch_path(spark, "filter-audit"))
+    return filter_audit.every_order(counters, "ABCDE")
