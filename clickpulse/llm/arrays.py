@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+BATCH_BYTES = 4 << 20
+
+
+def map_texts(texts: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``mapInArrow`` in batches of a few MB, so that long texts don't add up in memory.
+
+    The limit is a setting of the session and holds for its later work too.
+    """
+    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return texts.mapInArrow(function, schema)
 
 
 def text_buffers(column) -> tuple[np.ndarray, np.ndarray]:

@@ -23,7 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     while True:
         both = edges.union(edges.select("v", "u"))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("root"))
+        # Stored apart from its shuffle, so that the join can split the links of one node.
+        least = reliable_checkpoint(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("root")))
         larger = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("root").alias("v")).distinct()
         roots = larger.groupBy("u").agg(F.min("v").alias("root"))
         smaller = (larger.join(roots, "u").where("v <> root").select(F.col("v").alias("u"), F.col("root").alias("v"))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.llm.arrays import group_starts, mix64, row_slices, run_hashes, text_buffers, whole_groups
+from clickpulse.llm.arrays import group_starts, map_texts, mix64, row_slices, run_hashes, text_buffers, whole_groups
 from clickpulse.llm.graph import connected_components, in_blocks, spanning_links
 from clickpulse.session import reliable_checkpoint
 
@@ -142,8 +142,9 @@ def shingle_features(docs: DataFrame, like: Similarity, id_col: str, text_col: s
                      pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(key.ravel().view(np.int64)))],
                     ["doc_id", "n_shingles", "set1", "set2", "signature", "bands"])
 
-    return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
-        features, "doc_id long, n_shingles long, set1 long, set2 long, signature binary, bands array<long>"))
+    return map_texts(
+        docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")),
+        features, "doc_id long, n_shingles long, set1 long, set2 long, signature binary, bands array<long>")
 
 
 def _stops(table: pa.Table, keys: list[str]) -> np.ndarray:
@@ -203,7 +204,7 @@ def _exact_links(members: DataFrame, like: Similarity) -> DataFrame:
             a, b = spanning_links(_stops(table, ["family", "low", "high"]), low != high, table.column("part").to_numpy(), alike)
             yield pa.RecordBatch.from_arrays([pa.array(node[a]), pa.array(node[b])], ["a", "b"])
 
-    return members.select("family", "low", "high", "part", "node", "text").mapInArrow(links, "a long, b long")
+    return map_texts(members.select("family", "low", "high", "part", "node", "text"), links, "a long, b long")
 
 
 def near_duplicate_texts(docs: DataFrame, like: Similarity = Similarity(),

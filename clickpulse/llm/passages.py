@@ -1,11 +1,11 @@
-"""Passages that repeat across documents, by digests at places the text itself chooses.
-
-A text is cut where a hash over the next few bytes is the smallest of its
-neighbourhood. An insertion thus moves the cuts next to it and no others, and
-every passage of the minimum length has a cut early enough that the bytes after
-it are still the passage's own. Digests of those bytes name the earliest document
-that has them; the two texts are then compared byte by byte, which gives the
-whole passage and proves that the earlier document holds it.
+"""Passages that repeat across documents, by digests of chunks that the text itself cuts.
+
+A gear hash rolls over the text, and the text is cut where it is the smallest of
+its neighbourhood. An insertion thus moves the cuts next to it and no others. A
+chunk reaches from one cut to another, so its length varies, and chunks overlap.
+Digests of chunks name the earliest document that has them; the two texts are
+then compared byte by byte, which gives the whole passage and proves that the
+earlier document holds it.
 """
 
 from __future__ import annotations
@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from clickpulse.llm.arrays import mix64, row_slices, text_buffers
+from clickpulse.llm.arrays import map_texts, mix64, row_slices, text_buffers
 from clickpulse.session import reliable_checkpoint
 
 WORD = 8          # bytes that are hashed at once
+GEARS = (mix64(np.arange(256, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 SLICE_BYTES = 1 << 20
 
 
@@ -35,13 +36,25 @@ def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return extreme(values[:-rest], values[rest:]) if rest else values
 
 
-def _cut_places(data: np.ndarray, words: np.ndarray, offsets: np.ndarray, min_bytes: int) -> np.ndarray:
-    """Starts of all chunks; every text that isn't empty starts one."""
+def _gear_hashes(data: np.ndarray) -> np.ndarray:
+    """The rolling hash of the ``WORD`` bytes from each place on.
+
+    Every byte shifts the hash by four bits and adds its gear, so a byte has left
+    it after eight more; doubling gives all places at once.
+    """
+    rolled, reach = GEARS[data], 1
+    while reach < WORD:
+        rolled, reach = (rolled[:-reach] << np.uint32(4 * reach)) + rolled[reach:], 2 * reach
+    return rolled
+
+
+def _cut_places(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> np.ndarray:
+    """Where the texts are cut; every text that isn't empty is cut at its start."""
     first = offsets[:-1][np.diff(offsets) > 0]
     if len(data) < min_bytes:
         return first
     window = min_bytes - min_bytes // 2 + 1
-    marks = (mix64(words) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+    marks = _gear_hashes(data) | np.uint32(1)
     marks[(data[:len(marks)] & 0xC0) == 0x80] = np.uint32(0xFFFFFFFF)  # never cut inside a character
     long = np.diff(offsets) >= min_bytes
     edges = np.zeros(len(data) + 1, np.int8)  # so a window sees bytes of one text alone
@@ -58,45 +71,51 @@ def _cut_places(data: np.ndarray, words: np.ndarray, offsets: np.ndarray, min_by
     return np.union1d(first, places[np.append(True, ~again)[:len(places)]])
 
 
-def _digests(words: np.ndarray, starts: np.ndarray, room: np.ndarray, size: int) -> pa.Array:
-    """A 64-bit hash of the ``size`` bytes from each start; null where the text has fewer."""
-    fits = room >= size
-    at, digest = starts[fits], np.full(int(fits.sum()), size, np.uint64)
-    for place in [*range(0, size - WORD, WORD), size - WORD]:
-        digest = mix64(digest ^ words[at + place])
-    values = np.zeros(len(starts), np.int64)
-    values[fits] = digest.view(np.int64)
-    return pa.array(values, mask=~fits)
+def _digests(words: np.ndarray, starts: np.ndarray, stops: np.ndarray, least: int) -> np.ndarray:
+    """A 64-bit hash of each chunk, of its first and its last ``least`` bytes and its length."""
+    digest = (stops - starts).astype(np.uint64)
+    for place in [*range(0, least - WORD, WORD), least - WORD]:
+        digest = mix64(digest ^ words[starts + place])
+        digest = mix64(digest ^ words[stops - WORD - place])
+    return digest
 
 
 def text_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 128) -> DataFrame:
-    """``doc_id, start, size, digest, long_digest`` of every chunk; places and sizes are UTF-8 bytes.
+    """``doc_id, start, size, digest, again`` of every chunk; places and sizes are UTF-8 bytes.
 
-    The digests are of the ``min_bytes // 2`` and the ``min_bytes`` bytes from
-    the start of the chunk on, and null where the text ends before.
+    A chunk reaches from each cut to the first cut, or the end of the text, at
+    least ``min_bytes // 2`` bytes further on; where there is none, no chunk
+    starts. ``again`` marks chunks that the text had before.
     """
+    least = min_bytes // 2
+
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_buffers(batch.column(1))
             ids = batch.column(0).to_numpy()
             for a, b in row_slices(offsets, SLICE_BYTES):
                 own, bounds = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
-                if len(own):
-                    words = np.ndarray(max(0, len(own) - WORD + 1), np.uint64, own, strides=(1,)).copy()
-                    starts = _cut_places(own, words, bounds, min_bytes)
-                    row = np.searchsorted(bounds, starts, "right") - 1
-                    room = bounds[row + 1] - starts
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[a + row]), pa.array((starts - bounds[row]).astype(np.int32)),
-                         pa.array(np.diff(np.append(starts, len(own))).astype(np.int32)),
-                         _digests(words, starts, room, min_bytes // 2), _digests(words, starts, room, min_bytes)],
-                        ["doc_id", "start", "size", "digest", "long_digest"])
+                cuts = _cut_places(own, bounds, min_bytes)
+                row = np.searchsorted(bounds, cuts, "right") - 1
+                chunk = bounds[row + 1] - cuts >= least
+                starts, row = cuts[chunk], row[chunk]
+                if not len(starts):
+                    continue
+                stops = np.append(cuts, len(own))[np.searchsorted(cuts, starts + least)]
+                words = np.ndarray(len(own) - WORD + 1, np.uint64, own, strides=(1,))
+                digest = _digests(words, starts, stops, least)
+                order = np.lexsort((starts, digest, row))
+                again = np.zeros(len(starts), bool)
+                again[order[1:]] = (digest[order[1:]] == digest[order[:-1]]) & (row[order[1:]] == row[order[:-1]])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[a + row]), pa.array((starts - bounds[row]).astype(np.int32)),
+                     pa.array((stops - starts).astype(np.int32)), pa.array(digest.view(np.int64)), pa.array(again)],
+                    ["doc_id", "start", "size", "digest", "again"])
 
     if min_bytes < 2 * WORD:
         raise ValueError(f"min_bytes must be {2 * WORD} at least")
-    return (docs.where(F.col(id_col).isNotNull())
-            .select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-            .mapInArrow(chunks, "doc_id long, start int, size int, digest long, long_digest long"))
+    return map_texts(docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")),
+                     chunks, "doc_id long, start int, size int, digest long, again boolean")
 
 
 def _agreeing(a: np.ndarray, b: np.ndarray) -> int:
@@ -139,17 +158,10 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 128, id_col: str = "doc_
     inside one document only isn't reported. Rows that share an id are one
     document; rows without an id, null and empty texts have no passages.
     """
-    # Half of the long digest is enough beside the short one, and shuffles fewer bytes.
-    chunks = (text_chunks(docs, id_col, text_col, min_bytes).where("digest is not null")
-              .select("doc_id", "start", "digest", F.shiftright("long_digest", 32).cast("int").alias("more")))
+    chunks = text_chunks(docs, id_col, text_col, min_bytes)
     # Stored apart from its shuffle, so that the join can split the rows of a digest that very many texts hold.
-    shared = reliable_checkpoint(
-        chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .where("first < last").select("digest"))
-    # Long digests can only be shared where short ones are.
-    places = reliable_checkpoint(chunks.join(shared, "digest"))
-    seeds = places.select("doc_id", "start", F.explode(F.array(
-        "digest", F.when(F.col("more").isNotNull(), F.xxhash64("digest", "more")))).alias("digest")).where("digest is not null")
+    shared = reliable_checkpoint(chunks.where("not again").groupBy("digest").count().where("count > 1").select("digest"))
+    seeds = reliable_checkpoint(chunks.select("doc_id", "start", "digest").join(shared, "digest"))
     holders = reliable_checkpoint(
         seeds.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"),
                                     F.min_by("start", "doc_id").alias("first_start"))
@@ -180,7 +192,7 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 128, id_col: str = "doc_
 
     before = (Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "first_doc_id")
               .rowsBetween(Window.unboundedPreceding, -1))
-    return (both.mapInArrow(compare, "doc_id long, start int, end int, first_doc_id long")
+    return (map_texts(both, compare, "doc_id long, start int, end int, first_doc_id long")
             .withColumn("reached", F.coalesce(F.max("end").over(before), F.lit(0)))
             .where("end > reached").drop("reached"))
 

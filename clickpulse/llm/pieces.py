@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.llm.arrays import mix64, row_slices, run_hashes, text_buffers
+from clickpulse.llm.arrays import map_texts, mix64, row_slices, run_hashes, text_buffers
 
 MARKER = "▁"
 UNKNOWN_PENALTY = 10.0  # an unknown character scores this much below the worst piece
@@ -229,8 +229,8 @@ def encode(docs: DataFrame, table: PieceTable, id_col: str = "doc_id", text_col:
                     ["doc_id", "n_pieces", "pieces", "intact"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-            .mapInArrow(encoded, f"doc_id {id_type}, n_pieces long, pieces array<int>, intact boolean"))
+    return map_texts(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), encoded,
+                     f"doc_id {id_type}, n_pieces long, pieces array<int>, intact boolean")
 
 
 def decode(encoded: DataFrame, table: PieceTable) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.llm.arrays import row_slices, text_buffers
+from clickpulse.llm.arrays import map_texts, row_slices, text_buffers
 
 HALF = 128           # bytes; a chunk is two of these
 PAIRS = 1024         # buckets for pairs of neighbouring bytes
@@ -173,5 +173,4 @@ def score(docs: DataFrame, network: ByteNetwork, keep: list[Column], text_col: s
                                              [*batch.schema.names[:-1], "score"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    return (docs.select(*keep, F.col(text_col).alias("scored_text"))
-            .mapInArrow(scored, f"{schema}, score double"))
+    return map_texts(docs.select(*keep, F.col(text_col).alias("scored_text")), scored, f"{schema}, score double")

@@ -17,11 +17,11 @@ def test_chunks_cover_each_text_and_depend_on_it_alone(spark):
         chunks[partitions] = own
     assert chunks[1] == chunks[9]
     for i, text in enumerate(texts):
-        data, at = (text or "").encode(), 0
+        data, reached = (text or "").encode(), 0
         for start, size, _ in chunks[1].get(i, []):
-            assert start == at and data[start:start + size].decode()
-            at += size
-        assert at == len(data)
+            assert start <= reached and size >= 64 and data[start:start + size].decode()
+            reached = max(reached, start + size)
+        assert reached <= len(data) < reached + 64
 
 
 def test_passages_of_fifty_words_are_found_at_any_offset(spark):
