@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     the logarithm of the longest path. Minima are pre-aggregated, so a node
     with very many links costs no more than its links.
     """
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    edges = reliable_checkpoint(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
     while True:
         both = edges.union(edges.select("v", "u"))
         # Stored apart from its shuffle, so that the join can split the links of one node.
