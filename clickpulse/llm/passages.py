@@ -85,7 +85,9 @@ def text_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     A chunk reaches from each cut to the first cut, or the end of the text, at
     least ``min_bytes // 2`` bytes further on; where there is none, no chunk
-    starts. ``again`` marks chunks that the text had before.
+    starts. Of chunks that end at one place only the shortest is kept: whatever
+    holds another of them holds it too. ``again`` marks chunks that the text had
+    before.
     """
     least = min_bytes // 2
 
@@ -102,6 +104,8 @@ def text_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 if not len(starts):
                     continue
                 stops = np.append(cuts, len(own))[np.searchsorted(cuts, starts + least)]
+                inner = np.append(stops[1:] != stops[:-1], True)
+                starts, stops, row = starts[inner], stops[inner], row[inner]
                 words = np.ndarray(len(own) - WORD + 1, np.uint64, own, strides=(1,))
                 digest = _digests(words, starts, stops, least)
                 order = np.lexsort((starts, digest, row))
