@@ -8,25 +8,25 @@ from pyspark.sql import functions as F
 MESSAGE = ["msg_partition", "msg_offset"]
 
 
-def _folder(spark: SparkSession, path: str):
+def folder(spark: SparkSession, path: str):
     """The file system and path object of a folder, in whatever store it lies."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+def versions(spark: SparkSession, root: str) -> list[int]:
     """Numbers of the versions whose write was finished."""
-    files, place = _folder(spark, root)
+    files, place = folder(spark, root)
     if not files.exists(place):
         return []
     names = [s.getPath().getName() for s in files.listStatus(place) if s.isDirectory()]
     numbers = [int(n.removeprefix("v")) for n in names if n[:1] == "v" and n[1:].isdigit()]
-    return sorted(n for n in numbers if files.exists(_folder(spark, f"{root}/v{n:06d}/_SUCCESS")[1]))
+    return sorted(n for n in numbers if files.exists(folder(spark, f"{root}/v{n:06d}/_SUCCESS")[1]))
 
 
 def read_table(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest finished version of a stored table, or None before the first."""
-    versions = _versions(spark, root)
+    versions = versions(spark, root)
     return spark.read.parquet(f"{root}/v{versions[-1]:06d}") if versions else None
 
 
@@ -38,7 +38,7 @@ def write_table(df: DataFrame, root: str, partition_by: list[str] | None = None)
     that failed is replaced by the next one.
     """
     spark = df.sparkSession
-    path = f"{root}/v{(_versions(spark, root) or [0])[-1] + 1:06d}"
+    path = f"{root}/v{(versions(spark, root) or [0])[-1] + 1:06d}"
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by or []).parquet(path)
     return spark.read.parquet(path)
 
@@ -50,7 +50,7 @@ def append_new_messages(df: DataFrame, path: str, partition_by: list[str] | None
     earlier one thus all leave each message once. Only stored rows from the
     smallest new offset on are read.
     """
-    files, place = _folder(df.sparkSession, path)
+    files, place = folder(df.sparkSession, path)
     if files.exists(place) and any(s.getPath().getName()[0] not in "._" for s in files.listStatus(place)):
         smallest = df.agg(F.min("msg_offset")).collect()[0][0]
         if smallest is None:

@@ -2,7 +2,7 @@
 
 The ingest query de-duplicates and parses the topic into the click table
 (an exactly-once file sink, see ``ingest``). Two queries then read the click
-table as streams, each with its own event-time watermark and checkpoint:
+table as streams, each with its own clock and checkpoint:
 
 - the window query emits closed tumbling windows, appends them to the
   ``windows`` side table and upserts the click board (``ViewerCount``), the
@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 
 from clickpulse.operators import boards, bots, sessions
 from clickpulse.streaming import stores
+from clickpulse.streaming.gate import first_block
 from clickpulse.streaming.ingest import click_table_stream, stream_click_ingest
+from clickpulse.streaming.intervals import Sessions
 from clickpulse.streaming.source import run_available
-from clickpulse.streaming.windows import stream_sessions, stream_tumbling_counts, watermarked_clicks
+from clickpulse.streaming.windows import on_window_clock, stream_tumbling_counts
 
 WINDOW_SCHEMA = ("user_id STRING, window_start_ms BIGINT, window_end_ms BIGINT, first_ms BIGINT, "
                  "last_ms BIGINT, clicks BIGINT")
@@ -50,7 +52,7 @@ def run_window_query(clicks: DataFrame, root: str, window_s: int = 60, threshold
                      delay: str = "1 millisecond") -> None:
     """Emit closed windows; upsert the click board, the bot set and the recent-bot board."""
     p = _paths(root)
-    windows = stream_tumbling_counts(watermarked_clicks(clicks, delay), window_s)
+    windows = stream_tumbling_counts(on_window_clock(clicks, delay), window_s)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -71,23 +73,16 @@ def _latest_sessions(df: DataFrame) -> DataFrame:
     return boards.latest_engagement(df.select("user_id", "duration_ms", "closed_at_ms"))
 
 
-def run_session_query(clicks: DataFrame, root: str, gap_s: int = 60,
-                      delay: str = "1 millisecond") -> None:
+def run_session_query(clicks: DataFrame, root: str, gap_s: int = 60) -> None:
     """Emit closed sessions; upsert the engagement board."""
     p = _paths(root)
-    found = stream_sessions(watermarked_clicks(clicks, delay), gap_s)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            batch.write.mode("overwrite").parquet(f"{p['sessions']}/batch_id={batch_id}")
-            stores.write_batch(sessions.session_durations(batch), p["EngagementTime"], batch_id,
-                               _latest_sessions)
-        finally:
-            batch.unpersist()
+        closed = Sessions(gap_s).advance(batch, f"{root}/_open_sessions", batch_id)
+        closed.write.mode("overwrite").parquet(f"{p['sessions']}/batch_id={batch_id}")
+        stores.write_batch(sessions.session_durations(closed), p["EngagementTime"], batch_id, _latest_sessions)
 
-    run_available(found.writeStream.outputMode("append").foreachBatch(each),
-                  p["_checkpoints/sessions"])
+    run_available(clicks.writeStream.foreachBatch(each), p["_checkpoints/sessions"])
 
 
 def emitted_windows(spark: SparkSession, root: str) -> DataFrame:
@@ -102,12 +97,8 @@ def _read_side(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return stores.read_store(spark, path, lambda df: df, schema)
 
 
-def _first_block(df: DataFrame) -> DataFrame:
-    return df.groupBy("user_id").agg(F.min("blocked_from_ms").alias("blocked_from_ms"))
-
-
 def blocklist_store(spark: SparkSession, root: str) -> DataFrame:
-    return stores.read_store(spark, _paths(root)["SPIDERS"], _first_block, BLOCKLIST_STORE)
+    return stores.read_store(spark, _paths(root)["SPIDERS"], first_block, BLOCKLIST_STORE)
 
 
 def engagement_store(spark: SparkSession, root: str) -> DataFrame:
@@ -136,7 +127,7 @@ def run_live_leaderboards(messages: DataFrame, root: str, window_s: int = 60, ga
     p = _paths(root)
     stream_click_ingest(messages, p["clicks"], p["quarantine"], p["_checkpoints/ingest"])
     run_window_query(click_table_stream(spark, p["clicks"]), root, window_s, threshold, delay)
-    run_session_query(click_table_stream(spark, p["clicks"]), root, gap_s, delay)
+    run_session_query(click_table_stream(spark, p["clicks"]), root, gap_s)
     return board_state(spark, root)
 
 

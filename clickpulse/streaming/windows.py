@@ -1,22 +1,18 @@
-"""Event-time windows and sessions on the live click stream.
-
-The click time is the event time and the watermark trails the largest event
-time of earlier micro-batches by ``delay`` (1 ms by default, so clicks
-exactly one gap apart still meet in one session when they fall into
-different micro-batches). Each window or session is emitted once, in append
-mode, when the watermark passes its end; a click for a window or session
-that has already been emitted is dropped as late.
-
-These are Spark's own streaming ``window`` and ``session_window``
-aggregations: partial aggregation per micro-batch, state in the state store
-keyed by user, eviction by watermark.
-
-The watermark runs on a shifted clock, ``wm_time``, on which the earliest
-valid click time (0001-01-01) is the epoch. Spark starts every query with a
-watermark of 0, which on the plain clock would treat clicks before 1970 as
-late even in the first micro-batch; on the shifted clock every valid click
-is after it. The shift is a whole number of days, so windows that divide a
-day stay aligned to the real epoch, and results are shifted back to real ms.
+"""Tumbling windows on the live click stream.
+
+The watermark trails the largest click time of earlier micro-batches by
+``delay`` (1 ms by default). Each window is emitted once, in append mode, when
+the watermark passes its end; a click for a window that has been emitted is
+dropped as late. This is Spark's own streaming ``window`` aggregation: partial
+aggregation per micro-batch, state in the state store keyed by user, eviction
+by watermark. Sessions have a state of their own, see ``intervals``.
+
+For windows the watermark runs on a shifted clock, ``wm_time``, on which the
+earliest valid click time (0001-01-01) is the epoch. Spark starts every query
+with a watermark of 0, which on the plain clock would treat clicks before 1970
+as late even in the first micro-batch; on the shifted clock every valid click is
+after it. The shift is a whole number of days, so windows that divide a day stay
+aligned to the real epoch, and results are shifted back to real ms.
 """
 
 from __future__ import annotations
@@ -34,7 +30,12 @@ CLOCK_SHIFT_MS = -MIN_EVENT_MS
 
 
 def watermarked_clicks(clicks: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Declare the click time as event time (column ``wm_time``), trailing by ``delay``."""
+    """Declare the click time, ``event_time``, as event time, trailing by ``delay``."""
+    return clicks.withWatermark("event_time", delay)
+
+
+def on_window_clock(clicks: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Declare the click time on the shifted clock, ``wm_time``, as event time, trailing by ``delay``."""
     shifted = F.timestamp_millis(F.col("ts_ms") + F.lit(CLOCK_SHIFT_MS))
     return clicks.withColumn("wm_time", shifted).withWatermark("wm_time", delay)
 
@@ -54,11 +55,3 @@ def stream_tumbling_counts(clicks: DataFrame, window_s: int = 60) -> DataFrame:
     return counted.select("user_id", (F.unix_millis("w.start") - shift).alias("window_start_ms"),
                           (F.unix_millis("w.end") - shift).alias("window_end_ms"),
                           "first_ms", "last_ms", "clicks")
-
-
-def stream_sessions(clicks: DataFrame, gap_s: int = 60) -> DataFrame:
-    """Per-user inactivity sessions, emitted once after the gap has passed."""
-    s = F.session_window("wm_time", f"{gap_s} seconds")
-    merged = clicks.groupBy("user_id", s.alias("s")).agg(*visit_aggregates())
-    return merged.select("user_id", "first_ms", "last_ms", "clicks",
-                         (F.col("last_ms") + F.lit(gap_s * 1000)).alias("closed_at_ms"))

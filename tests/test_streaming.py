@@ -119,7 +119,7 @@ def test_live_gate_admits_what_the_batch_gate_admits(spark, scratch_dir):
     for part in range(0, len(bursts), 37):
         feed.add(bursts[part:part + 37])
         feed.ingest()
-        gate.run_bot_gate(feed.clicks(), f"{scratch_dir}/admitted", f"{scratch_dir}/_checkpoints/gate")
+        gate.run_bot_gate(feed.clicks(), scratch_dir)
     admitted = spark.read.parquet(f"{scratch_dir}/admitted")
     batch = bots.gate_clicks(ingest.read_ingested(spark, f"{scratch_dir}/clicks"))
     assert rows_of(admitted, "msg_offset") == rows_of(batch, "msg_offset")
