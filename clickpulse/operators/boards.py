@@ -98,6 +98,44 @@ def dashboard_boards(engagement_now: DataFrame, last_seen: DataFrame, k: int = T
     return engaged.unionByName(bots)
 
 
+def click_boards_by_period(windows: DataFrame, ttl_s: int = TTL_S, k: int = TOP_K, as_of_ms: int | None = None) -> DataFrame:
+    """The top ``k`` of the click board just before every reset, or only as it stands at ``as_of_ms``."""
+    closed = windows.withColumn("period_start_ms", _reset_floor(F.col("window_end_ms"), ttl_s))
+    if as_of_ms is not None:
+        closed = closed.where((F.col("window_end_ms") <= as_of_ms) & (F.col("period_start_ms") == _reset_floor(F.lit(as_of_ms), ttl_s)))
+    board = closed.groupBy("period_start_ms", "user_id").agg(F.max_by("clicks", "window_end_ms").alias("clicks"))
+    return (top_k(board, "clicks", "user_id", k, partition_by=["period_start_ms"])
+            .select("period_start_ms", "rank", F.col("user_id").alias("name"), decimal_text(F.col("clicks")).alias("description")))
+
+
+def compacted_updates(updates: DataFrame) -> DataFrame:
+    """One row per board and member of what live runs wrote, whatever the order of the writes.
+
+    The latest result holds; in the bot set the first one, since a block begins
+    at the first flagged window. Compacting parts first gives the same rows.
+    """
+    first = F.col("board") == BOT_SET
+    return updates.groupBy("board", "member").agg(
+        F.when(first, F.min_by("score", "closed_ms")).otherwise(F.max_by("score", "closed_ms")).alias("score"),
+        F.when(first, F.min("closed_ms")).otherwise(F.max("closed_ms")).alias("closed_ms"))
+
+
+def live_store_dashboard(updates: DataFrame, as_of_ms: int | None = None, ttl_s: int = TTL_S, k: int = TOP_K) -> DataFrame:
+    """The top ``k`` of each dashboard board at ``as_of_ms``, from the writes to the live stores.
+
+    ``as_of_ms`` is the time of the newest result by default. The click and the
+    engagement board are emptied at every multiple of ``ttl_s``.
+    """
+    if as_of_ms is None:
+        as_of_ms = updates.agg(F.max("closed_ms")).collect()[0][0]
+    as_of = F.lit(as_of_ms).cast("bigint")
+    alive = (F.col("board") == RECENT_BOTS_BOARD) | (F.col("closed_ms") >= _reset_floor(as_of, ttl_s))
+    latest = compacted_updates(updates.where(F.col("board").isin(*SCORED_BOARDS) & (F.col("closed_ms") <= as_of) & alive))
+    shown = F.when(F.col("board") == CLICK_BOARD, F.col("score")).otherwise(seconds_of_ms(F.col("score")))
+    return (top_k(latest, "score", "member", k, partition_by=["board"])
+            .select("board", "rank", F.col("member").alias("name"), decimal_text(shown).alias("description")))
+
+
 def stored_board_top10(board_entries: DataFrame, k: int = TOP_K) -> DataFrame:
     """Top ``k`` of each stored dashboard board, as the dashboard shows them.
 

@@ -7,7 +7,7 @@ end of their first flagged window on, and stays blocked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.timecols import hour_start_of
@@ -135,3 +135,37 @@ def bot_click_share_hourly(clicks: DataFrame, window_s: int = 60,
                  F.count("blocked_from_ms").alias("bot_user_clicks"),
                  F.count(F.when(F.col("ts_ms") >= F.col("blocked_from_ms"), 1)).alias("gated_clicks"))
             .withColumn("bot_share", F.col("bot_user_clicks") / F.col("clicks")))
+
+
+def threshold_sweep(windows: DataFrame) -> DataFrame:
+    """What every threshold from 1 to the largest window would flag, and what the gate would drop.
+
+    A window with n clicks is flagged at all thresholds below n. A user's first
+    flagged window changes only where a window exceeds all before it, so those
+    windows alone decide what is dropped: the clicks after them, at the
+    thresholds from the largest count before to their own. Each contributes where
+    it begins and where it ends, and sums over the thresholds do the rest.
+    """
+    ordered = Window.partitionBy("user_id").orderBy("window_start_ms")
+    counted = windows.select(
+        "user_id", "clicks", F.coalesce(F.max("clicks").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(1)).alias("below"),
+        F.coalesce(F.sum("clicks").over(ordered.rowsBetween(1, Window.unboundedFollowing)), F.lit(0)).alias("later"))
+
+    def step(at: Column, windows_: Column | int, users: Column | int, dropped: Column | int) -> Column:
+        values = {"threshold": at, "flagged_windows": windows_, "flagged_users": users, "dropped_clicks": dropped}
+        return F.struct(*((v if isinstance(v, Column) else F.lit(v)).cast("bigint").alias(k) for k, v in values.items()))
+
+    below, clicks, later = F.col("below"), F.col("clicks"), F.col("later")
+    record = clicks > below
+    # A user's flagged thresholds are those of all records together, which join up.
+    one = F.when(record, 1).otherwise(0)
+    steps = F.array(step(F.lit(1), 1, 0, 0), step(clicks, -1, 0, 0),
+                    step(F.when(record, below).otherwise(clicks), 0, one, F.when(record, later).otherwise(0)),
+                    step(clicks, 0, -one, F.when(record, -later).otherwise(0)))
+    names = ["flagged_windows", "flagged_users", "dropped_clicks"]
+    changes = counted.select(F.explode(steps).alias("s")).select("s.*").groupBy("threshold").agg(*(F.sum(n).alias(n) for n in names))
+    # From here on there is one row per threshold.
+    every = changes.agg(F.max("threshold").alias("most")).where("most is not null").select(F.explode(F.sequence(F.lit(1), "most")).alias("threshold"))
+    upto = Window.partitionBy(F.lit(0)).orderBy("threshold").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return every.join(changes, "threshold", "left").select(
+        "threshold", *(F.sum(F.coalesce(n, F.lit(0))).over(upto).alias(n) for n in names))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.timecols import utc_date_of_ms
@@ -55,3 +55,12 @@ def session_history_lookup(requests: DataFrame, history: DataFrame) -> DataFrame
             .join(history.select("user_id", "first_ms", "last_ms", "duration_ms", "clicks"),
                   "user_id")
             .select("request_id", "user_id", "first_ms", "last_ms", "duration_ms", "clicks"))
+
+
+def retention_by_first_day(daily: DataFrame) -> DataFrame:
+    """Of the users first seen on ``first_day``, how many clicked on ``day``; from one row per user and day."""
+    first = Window.partitionBy("user_id")
+    cohorts = (daily.select("user_id", "day", F.min("day").over(first).alias("first_day"))
+               .groupBy("first_day", "day").agg(F.count("*").alias("users")))
+    everyone = F.max(F.when(F.col("day") == F.col("first_day"), F.col("users"))).over(Window.partitionBy("first_day"))
+    return cohorts.select("first_day", "day", "users", (F.col("users") / everyone).alias("share"))

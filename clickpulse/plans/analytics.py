@@ -70,3 +70,8 @@ def session_length_histogram(spark: SparkSession, base_dir: str, gap_s: int = GA
 def session_length_quantiles_approx(spark: SparkSession, base_dir: str,
                                     gap_s: int = GAP_S) -> DataFrame:
     return profiles.session_length_quantiles_approx(_durations(spark, base_dir, gap_s))
+
+
+def retention_by_first_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many of the users first seen on each day come back on later days."""
+    return profiles.retention_by_first_day(visits.daily_user_visits(read_clicks(spark, base_dir)))

@@ -65,3 +65,11 @@ SELECT CASE WHEN duration_ms >= 3600000 THEN 3600000 WHEN duration_ms >= 600000
             WHEN duration_ms >= 1000 THEN 1000 ELSE 0 END AS bucket_lo_ms,
        count(*) AS sessions, sum(clicks) AS clicks
 FROM sessions GROUP BY ALL"""
+
+RETENTION_BY_FIRST_DAY_SQL = CLICKS_CTE + """,
+daily AS (SELECT DISTINCT user_id, CAST(floor(ts_ms / 86400000.0) AS INTEGER) AS n FROM clicks),
+seen AS (SELECT user_id, n, min(n) OVER (PARTITION BY user_id) AS first_n FROM daily),
+cohorts AS (SELECT first_n, n, count(*) AS users FROM seen GROUP BY ALL)
+SELECT DATE '1970-01-01' + first_n AS first_day, DATE '1970-01-01' + n AS day, users,
+       users / max(CASE WHEN n = first_n THEN users END) OVER (PARTITION BY first_n) AS share
+FROM cohorts"""

@@ -111,6 +111,12 @@ def click_board_expiry(spark: SparkSession, base_dir: str, ttl_s: int = boards.T
     return boards.click_board_expiry(windows_of(clicks(spark, base_dir)), as_of, ttl_s)
 
 
+def click_board_top10_after_expiry(spark: SparkSession, base_dir: str, ttl_s: int = boards.TTL_S,
+                                   as_of_ms: int | None = None) -> DataFrame:
+    """The ten users that lead the click board just before each of its resets."""
+    return boards.click_boards_by_period(windows_of(clicks(spark, base_dir)), ttl_s, as_of_ms=as_of_ms)
+
+
 def engagement_board_expiry(spark: SparkSession, base_dir: str, ttl_s: int = boards.TTL_S,
                             as_of_ms: int | None = None) -> DataFrame:
     as_of = _as_of(spark, base_dir, as_of_ms)

@@ -152,3 +152,14 @@ b AS (
     FROM last_seen
 )
 SELECT * FROM e WHERE rank <= 10 UNION ALL SELECT * FROM b WHERE rank <= 10"""
+
+CLICK_BOARD_TOP10_AFTER_EXPIRY_SQL = WINDOWS_CTE + """,
+boards AS (
+    SELECT window_start_ms + 60000 - ((((window_start_ms + 60000) % 120000) + 120000) % 120000) AS period_start_ms,
+           user_id, arg_max(clicks, window_start_ms) AS clicks
+    FROM windows GROUP BY ALL
+)
+SELECT period_start_ms, rank, user_id AS name, CAST(clicks AS VARCHAR) AS description
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY period_start_ms ORDER BY clicks DESC, user_id DESC) AS INTEGER) AS rank
+      FROM boards)
+WHERE rank <= 10"""

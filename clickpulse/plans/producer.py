@@ -99,3 +99,8 @@ def gated_republish_job(spark: SparkSession, base_dir: str, out_dir: str,
     """Drop clicks of users flagged as of this run, then publish the rest by key."""
     kept = bots.drop_flagged_clicks(read_clicks(spark, base_dir), read_spider_flags(spark, base_dir))
     write_messages(kept, out_dir, partitions)
+
+
+def bot_threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flagged windows, flagged users and dropped clicks at every possible threshold."""
+    return bots.threshold_sweep(tumbling_click_counts(read_clicks(spark, base_dir)))

@@ -5,7 +5,7 @@ open, so only their encoding is stated here; their partition rules are
 tested as properties.
 """
 
-from clickpulse.plans.consumer_sql import CLICKS_CTE, SESSIONS_CTE
+from clickpulse.plans.consumer_sql import CLICKS_CTE, SESSIONS_CTE, WINDOWS_CTE
 
 _STORED_BOTS = "(SELECT field FROM spider_flags WHERE value = 'True')"
 
@@ -60,3 +60,19 @@ ENCODE_CLICK_LINES_SQL = CLICKS_CTE + """
 SELECT user_id AS key,
        user_id || ';' || CAST(ts_ms - (((ts_ms % 1000) + 1000) % 1000) AS VARCHAR) AS value
 FROM clicks"""
+
+BOT_THRESHOLD_SWEEP_SQL = WINDOWS_CTE + """,
+thresholds AS (SELECT unnest(range(1, (SELECT max(clicks) FROM windows) + 1)) AS threshold),
+blocks AS (
+    SELECT threshold, user_id, min(window_start_ms) + 60000 AS blocked_from_ms, count(*) AS n
+    FROM thresholds JOIN windows ON clicks > threshold GROUP BY ALL
+),
+drops AS (
+    SELECT threshold, b.user_id, b.n,
+           (SELECT coalesce(sum(w.clicks), 0) FROM windows w
+            WHERE w.user_id = b.user_id AND w.window_start_ms >= b.blocked_from_ms) AS dropped
+    FROM blocks b
+)
+SELECT t.threshold, CAST(coalesce(sum(d.n), 0) AS BIGINT) AS flagged_windows, count(d.user_id) AS flagged_users,
+       CAST(coalesce(sum(d.dropped), 0) AS BIGINT) AS dropped_clicks
+FROM thresholds t LEFT JOIN drops d USING (threshold) GROUP BY t.threshold"""

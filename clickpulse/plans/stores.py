@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.timecols import utc_date_of
-from clickpulse.operators import boards, bots, profiles, sessions
+from clickpulse.operators import boards, bots, profiles, restatement, sessions
 from clickpulse.plans import consumer
-from clickpulse.session import scratch_path
+from clickpulse.session import reliable_checkpoint, scratch_path
 from clickpulse.sources.stores import read_board_entries, read_history_requests, read_spider_flags
 from clickpulse.sources.tables import read_table, write_table
-from clickpulse.sources.topic import read_clicks
+from clickpulse.sources.topic import read_clicks, table_path
+from clickpulse.streaming.stores import BatchStore
 
 GAP_S = 60
 
@@ -124,3 +125,39 @@ def incremental_daily_sessions(spark: SparkSession, base_dir: str, gap_s: int =
     """Session table built by daily runs over the stored topic, in the shared checkpoint folder."""
     return run_daily_sessions(read_clicks(spark, base_dir),
                               scratch_path(spark, "daily-sessions"), gap_s)
+
+
+UPDATES_SCHEMA = "board STRING, member STRING, score BIGINT, closed_ms BIGINT"
+WRITES = 4
+
+
+def live_store_dashboard(spark: SparkSession, base_dir: str, as_of_ms: int | None = None) -> DataFrame:
+    """The dashboard from the live stores' writes; nothing is computed from clicks."""
+    return boards.live_store_dashboard(spark.read.parquet(table_path(base_dir, "board_updates")), as_of_ms)
+
+
+def board_store_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The live stores' writes folded into one table, with a part per board, and read back.
+
+    The writes come in as a few groups of micro-batches, and the store is folded
+    between them, as it is while a live job goes on writing.
+    """
+    updates = spark.read.parquet(table_path(base_dir, "board_updates"))
+    store = BatchStore(spark, scratch_path(spark, "boards"), boards.compacted_updates, UPDATES_SCHEMA, partition_by="board")
+    last = updates.agg(F.max("batch_id")).collect()[0][0]
+    group = F.floor(F.col("batch_id") * WRITES / ((last or 0) + 1))
+    for n in range(WRITES):
+        store.write(updates.where(group == n), n)
+        store.fold(at_least=2)
+    store.fold()
+    return store.read().select("board", "member", "score", "closed_ms")
+
+
+def late_click_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The window counts that late clicks changed, written over the published ones."""
+    counts = reliable_checkpoint(restatement.live_and_full_counts(read_clicks(spark, base_dir)))
+    changes = restatement.restatement(counts)
+    published = scratch_path(spark, "published-windows")
+    write_table(counts.where("live_clicks > 0").select("user_id", "window_start_ms", F.col("live_clicks").alias("clicks")), published)
+    write_table(restatement.restated(read_table(spark, published), changes), published)
+    return changes

@@ -26,8 +26,8 @@ def versions(spark: SparkSession, root: str) -> list[int]:
 
 def read_table(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest finished version of a stored table, or None before the first."""
-    versions = versions(spark, root)
-    return spark.read.parquet(f"{root}/v{versions[-1]:06d}") if versions else None
+    finished = versions(spark, root)
+    return spark.read.parquet(f"{root}/v{finished[-1]:06d}") if finished else None
 
 
 def write_table(df: DataFrame, root: str, partition_by: list[str] | None = None) -> DataFrame:

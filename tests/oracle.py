@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["click_lines", "spider_flags", "board_entries", "history_requests", "offset_commits"]
+TABLES = ["click_lines", "spider_flags", "board_entries", "history_requests", "offset_commits", "board_updates"]
 
 
 def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

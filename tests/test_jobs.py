@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from clickpulse.operators import sessions
+from clickpulse.operators import restatement, sessions
 from clickpulse.plans import feed, producer, stores
 from clickpulse.sources.tables import read_table, write_table
 from clickpulse.sources.topic import read_click_lines, read_clicks
@@ -105,3 +105,15 @@ def test_published_messages_keep_each_user_in_one_partition_in_time_order(spark,
             t = int(r.value.split(";")[1])
             assert t >= last.get(r.key, t), r
             last[r.key] = t
+
+
+def test_restated_windows_replace_the_published_ones_once(spark):
+    feed = [("a", 0), ("b", 200_000), ("a", 1_000), ("c", 2_000), ("b", 201_000)]
+    rows = clicks(spark, feed).withColumn("broker_time", F.timestamp_millis(F.col("msg_offset") * 1000))
+    counts = restatement.live_and_full_counts(rows)
+    changes = restatement.restatement(counts)
+    assert rows_of(changes, "user_id", "window_start_ms", "live_clicks", "clicks") == [("a", 0, 1, 2), ("c", 0, 0, 1)]
+    published = counts.where("live_clicks > 0").select("user_id", "window_start_ms", F.col("live_clicks").alias("clicks"))
+    once = restatement.restated(published, changes)
+    assert rows_of(once, *once.columns) == rows_of(restatement.restated(once, changes), *once.columns) == [
+        ("a", 0, 2), ("b", 180_000, 2), ("c", 0, 1)]

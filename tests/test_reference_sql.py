@@ -64,6 +64,12 @@ CASES = [
     (stores.session_history_store, stores_sql.SESSION_HISTORY_STORE_SQL),
     (stores.session_history_lookup, stores_sql.SESSION_HISTORY_LOOKUP_SQL),
     (stores.incremental_daily_sessions, stores_sql.INCREMENTAL_DAILY_SESSIONS_SQL),
+    (stores.live_store_dashboard, stores_sql.LIVE_STORE_DASHBOARD_SQL),
+    (stores.board_store_compaction, stores_sql.BOARD_STORE_COMPACTION_SQL),
+    (stores.late_click_restatement, stores_sql.LATE_CLICK_RESTATEMENT_SQL),
+    (consumer.click_board_top10_after_expiry, consumer_sql.CLICK_BOARD_TOP10_AFTER_EXPIRY_SQL),
+    (analytics.retention_by_first_day, analytics_sql.RETENTION_BY_FIRST_DAY_SQL),
+    (producer.bot_threshold_sweep, producer_sql.BOT_THRESHOLD_SWEEP_SQL),
 ]
 
 
