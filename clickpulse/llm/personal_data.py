@@ -1,11 +1,12 @@
 """Personal data in texts: fixed forms, and what stands where they stand.
 
 Addresses, card and phone numbers of a fixed form are found by regular
-expressions. They are also seeds: the words before them are lexical patterns,
-and other tokens with digits after the same words are candidates. Patterns and
-candidates form a graph. Each round scores a pattern by the instances it
-brings up and an instance by its patterns; candidates that only trusted
-patterns bring up are identifiers of a form nobody wrote down.
+expressions. With long hexadecimal keys they are also seeds: the words before them
+are lexical patterns, and other tokens with digits after the same words are
+candidates. Patterns and candidates form a graph. Each round scores a pattern by
+the instances it brings up and an instance by its patterns. A token that stands
+directly after a trusted pattern is an identifier of a form nobody wrote down;
+the same token elsewhere is not.
 
 All work is on DataFrame columns; texts are read once and not shuffled.
 """
@@ -26,10 +27,16 @@ FORMS = {
     "card": r"(?:(?<![0-9])|\G)[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+# What a text must hold for a form to be looked for; most texts hold none of it.
+HINTS = {"email": "@", "phone": r"\+", "ip": "[0-9]", "card": "[0-9]"}
 # A token with a digit that no fixed form covers.
 OTHER = "id"
 NOTHING = ""         # kind of the one row that every document has besides its matches
 TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+KEY = "[0-9A-Fa-f]{32}"  # in a token: a key or a password's digest
+# The last word before a match; with the one before it, if it is punctuation only.
+CUE = r"(\S*[\p{L}\p{N}]\S*(?:\s+[^\s\p{L}\p{N}]+)*|\S+)$"
+SPACE = " \t\n\x0b\x0c\r"
 IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 ROUNDS = 3
@@ -63,13 +70,14 @@ def _matches(rows: DataFrame) -> DataFrame:
     What lies between the matches gives their places: a match starts after all
     gaps and matches before it. Each document also has a row of kind ``NOTHING``.
     """
-    def of(kind: str, form: str) -> Column:
-        cue = lambda gap: F.lower(F.regexp_extract(F.right(gap, F.lit(60)), r"(\S++)\s*+$", 1))
-        gaps = F.transform(F.split("text", form, -1), lambda gap: F.struct(F.char_length(gap).alias("size"), cue(gap).alias("cue")))
-        return F.struct(F.lit(kind).alias("kind"), F.regexp_extract_all("text", F.lit(form), F.lit(0)).alias("found"), gaps.alias("gaps"))
-
-    forms = [*FORMS.items(), (OTHER, TOKEN), (NOTHING, "^")]
-    each = rows.select("row", "doc_id", F.explode(F.array(*(of(k, f) for k, f in forms))).alias("m"))
+    def of(kind: str, form: str, text: Column) -> Column:
+        cue = lambda gap: F.lower(F.regexp_extract(F.right(F.rtrim(gap, F.lit(SPACE)), F.lit(60)), CUE, 1))
+        gaps = F.transform(F.split(text, form, -1), lambda gap: F.struct(F.char_length(gap).alias("size"), cue(gap).alias("cue")))
+        return F.struct(F.lit(kind).alias("kind"), F.regexp_extract_all(text, F.lit(form), F.lit(0)).alias("found"), gaps.alias("gaps"))
+
+    holding = lambda hint: F.when(F.col("text").rlike(hint), F.col("text"))
+    forms = [*(of(kind, form, holding(HINTS[kind])) for kind, form in FORMS.items()), of(OTHER, TOKEN, holding("[0-9]")), of(NOTHING, "^", F.lit(""))]
+    each = rows.select("row", "doc_id", F.explode(F.array(*forms)).alias("m"))
     each = (each.where("size(m.found) > 0")
             .select("row", "doc_id", "m.kind", "m.gaps", F.posexplode("m.found").alias("nth", "found"))
             .select("row", "doc_id", "kind", "nth", "found", F.char_length("found").alias("size"),
@@ -90,11 +98,12 @@ def _outside_forms(matches: DataFrame) -> DataFrame:
     return matches.withColumn("clear", (F.col("kind") != OTHER) | clear).where("clear").drop("clear")
 
 
-def trusted_instances(matches: DataFrame) -> DataFrame:
-    """``instance``: hashes of tokens that enough trusted patterns bring up."""
+def trusted_patterns(matches: DataFrame) -> DataFrame:
+    """``pattern``: hashes of the words after which what stands is personal data."""
+    seed = (F.col("kind") != OTHER) | F.col("found").rlike(KEY)
     edges = reliable_checkpoint(
         matches.where((F.col("kind") != NOTHING) & (F.col("cue") != "")).groupBy(F.xxhash64("cue").alias("pattern"), F.xxhash64("found").alias("instance"))
-        .agg(F.max((F.col("kind") != OTHER).cast("double")).alias("seed")))
+        .agg(F.max(seed.cast("double")).alias("seed")))
     patterns = edges.groupBy("pattern").agg(F.sum("seed").alias("seeds"), F.avg("seed").alias("trust"))
     for _ in range(ROUNDS):
         instances = edges.join(patterns.where(f"seeds >= {MIN_SEEDS}"), "pattern").groupBy("instance").agg(
@@ -102,8 +111,7 @@ def trusted_instances(matches: DataFrame) -> DataFrame:
         patterns = edges.join(instances, "instance", "left").groupBy("pattern").agg(
             F.sum("seed").alias("seeds"), F.avg(F.coalesce("score", "seed")).alias("trust"))
         patterns = reliable_checkpoint(patterns)
-    trusted = patterns.where(f"seeds >= {MIN_SEEDS} and trust >= {MIN_CONFIDENCE}")
-    return edges.where("seed = 0").join(trusted, "pattern").select("instance").distinct()
+    return patterns.where(f"seeds >= {MIN_SEEDS} and trust >= {MIN_CONFIDENCE}").select("pattern")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -117,8 +125,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     found = reliable_checkpoint(_outside_forms(_matches(rows)))
-    other = (found.where(F.col("kind") == OTHER).withColumn("instance", F.xxhash64("found"))
-             .join(trusted_instances(found), "instance", "left_semi").drop("instance"))
+    other = (found.where(F.col("kind") == OTHER).withColumn("pattern", F.xxhash64("cue"))
+             .join(trusted_patterns(found), "pattern", "left_semi").drop("pattern"))
     rank = F.array_position(F.array(*map(F.lit, [*FORMS, OTHER])), F.col("kind")).cast("int")
     span = F.when(F.col("kind") != NOTHING, F.struct(rank.alias("rank"), "start", "end", "kind"))
     return (found.where(F.col("kind") != OTHER).unionByName(other).groupBy("row", "doc_id")

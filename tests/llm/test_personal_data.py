@@ -91,5 +91,24 @@ def test_short_and_digit_only_identifiers_are_found_by_their_context(spark):
     assert found == {i: [numbers[i - 40]] if 40 <= i < 44 else [] for i in range(84)}
 
 
+def test_a_token_counts_only_where_a_trusted_word_stands_before_it(spark):
+    """Made-up contact lines: a year stands once where addresses stand, and often elsewhere."""
+    prose = lambda: words(random.Random(12), 12)
+    texts = [f"{prose()} contact: user{i}@mail.example.com {prose()}" for i in range(40)]
+    texts += ["contact: 2024 was a year", *[f"in 2024 {prose()} since 2024" for _ in range(20)]]
+    found = find_personal_data(frame(spark, texts)).collect()
+    assert [(r.doc_id, s.start, s.end) for r in found for s in r.spans if s.kind == OTHER] == [(40, 9, 13)]
+
+
+def test_keys_teach_the_words_before_them(spark):
+    """Made-up secrets: long hexadecimal keys, and a short one after the same words."""
+    rng = random.Random(13)
+    texts = [f'{words(rng, 9)} token = "{rng.getrandbits(160):040x}" {words(rng, 9)}' for _ in range(8)]
+    texts += ['token =\n "k3y" = 77', "x = 5", "token 6", f"token{' ' * 100}=  8"]
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans] for r in find_personal_data(frame(spark, texts)).collect()}
+    assert all(len(found[i]) == 1 and len(found[i][0]) == 42 for i in range(8))
+    assert [found[i] for i in range(8, 12)] == [['"k3y"'], [], [], []]
+
+
 def test_empty_table(spark):
     assert find_personal_data(frame(spark, ["a"]).where("false")).count() == 0
