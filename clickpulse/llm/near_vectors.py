@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.llm.arrays import group_starts, whole_groups
 from clickpulse.llm.graph import connected_components, in_blocks
-from clickpulse.llm.vectors import distances, matrix, pivots, usable_vectors
+from clickpulse.llm.vectors import by_length, distances, matrix, pivots, usable_vectors
 from clickpulse.session import reliable_checkpoint
 
 BLOCK_VECTORS = 16_000  # a task holds at most about two blocks
@@ -35,20 +35,16 @@ def near_duplicate_vectors(table: DataFrame, cosine: float = 0.9, cells: int = 1
 
     Two vectors are linked when their cosine, in double precision, is at least
     ``cosine``. ``component_id`` is the smallest id that links lead to. Null
-    and zero vectors, vectors with null or non-finite components and vectors
-    of an unusual length link with nothing. Rows that share an id and a vector
-    count once; an empty table gives no rows.
+    and zero vectors and vectors with null or non-finite components link with
+    nothing, and vectors link only with those of their length. Rows that share
+    an id and a vector count once; an empty table gives no rows.
     """
     usable = usable_vectors(table, id_col, vector_col).where(F.exists("vector", lambda x: x != 0))
     # Equal vectors are one node, so a vector that fills a third of the table is compared once.
     members = reliable_checkpoint(usable.distinct().withColumn("name", F.xxhash64("vector"))
                                   .withColumn("name2", F.xxhash64(F.lit(1), "vector")))
-    nodes = members.groupBy("name", "name2").agg(
-        F.min("id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
-    points = pivots(nodes.select(F.col("node").alias("id"), "vector"), cells, _unit)
-    homes = reliable_checkpoint(_homes(nodes, points))
-    found = reliable_checkpoint(_cell_links(_members_of_cells(homes, points, cosine), cosine))
-
+    found = by_length(members, lambda alike: _links(_nodes(alike), cosine, cells))
+    nodes = _nodes(members)
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     components = connected_components(found.select("a", "b"))
     named = (nodes.select("name", "name2", "node", "copies").join(links, "node", "left").join(components, "node", "left")
@@ -63,6 +59,19 @@ def near_duplicate_vectors(table: DataFrame, cosine: float = 0.9, cells: int = 1
         component.alias("component_id"), (F.col("id") == component).alias("kept"))
 
 
+def _nodes(members: DataFrame) -> DataFrame:
+    """One row for each different vector, named by its smallest id."""
+    return members.groupBy("name", "name2").agg(
+        F.min("id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+
+
+def _links(nodes: DataFrame, cosine: float, cells: int) -> DataFrame:
+    """The links between vectors of one length, see ``_cell_links``."""
+    points = pivots(nodes.select(F.col("node").alias("id"), "vector"), cells, _unit)
+    homes = reliable_checkpoint(_homes(nodes, points))
+    return reliable_checkpoint(_cell_links(_members_of_cells(homes, points, cosine), cosine))
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     """Vectors at length 1, first scaled by their largest component so that squares stay finite."""
     scaled = vectors / np.abs(vectors).max(1, keepdims=True)

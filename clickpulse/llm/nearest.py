@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.llm.arrays import group_starts, whole_groups
-from clickpulse.llm.vectors import distances, matrix, pivots, usable_vectors
+from clickpulse.llm.vectors import by_length, distances, matrix, pivots, usable_vectors
 from clickpulse.session import reliable_checkpoint
 
 BLOCK_VECTORS = 4_000  # candidates, and queries, in one task
@@ -34,16 +34,23 @@ def top_inner_products(table: DataFrame, is_query: Column, k: int = 20, scale: i
     Components become ``floor(scale * x)``, so scores are exact integers (64 bits).
     ``is_query`` selects the queries; all rows but the query's own are
     candidates, ties go to the smaller id. Vectors that are null or hold null
-    or non-finite components, or have an unusual length, take no part.
-    Repeated rows of one id and vector count once. With fewer than ``k``
+    or non-finite components take no part, and a query is compared with the
+    vectors of its length. Repeated rows of one id and vector count once. With fewer than ``k``
     candidates all are returned; an empty table gives no rows.
     """
     queries = F.coalesce(is_query, F.lit(False))
     whole = F.transform("vector", lambda x: F.floor(x * scale).cast("double"))
     ids = usable_vectors(table, id_col, vector_col).select("id", whole.alias("vector")).distinct()
+    asked = table.where(queries).select(F.col(id_col).cast("long").alias("id")).distinct()
+    best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return (by_length(ids, lambda alike: _candidates(alike, asked, k, cells))
+            .withColumn("rank", best).where(f"rank <= {k}").select("query_id", "rank", "vec_id", "score"))
+
+
+def _candidates(ids: DataFrame, asked: DataFrame, k: int, cells: int) -> DataFrame:
+    """Rows that hold the ``k`` best of each query in ``asked``, among vectors of one length."""
     points = pivots(ids, cells)
     homes = reliable_checkpoint(_keyed(ids, points))
-    asked = table.where(queries).select(F.col(id_col).cast("long").alias("id")).distinct()
     asked = reliable_checkpoint(homes.join(asked, "id"))
 
     cell = homes.groupBy("cell").agg(F.count("*").alias("size"), F.min("distance").alias("low"),
@@ -59,9 +66,7 @@ def top_inner_products(table: DataFrame, is_query: Column, k: int = 20, scale: i
     bounded = asked.join(least.select(F.col("query_id").alias("id"), F.col("score").cast("double").alias("least")), "id", "left")
     wanted = _cells_in_reach(bounded.fillna(float("-inf"), ["least"]), points, cell)
     wanted = wanted.withColumn("part", F.explode(F.sequence(F.lit(0), _per_cell(parts) - 1)))
-    found = _search(wanted, stored, points, k)
-    best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", best).where(f"rank <= {k}").select("query_id", "rank", "vec_id", "score")
+    return _search(wanted, stored, points, k)
 
 
 def _per_cell(parts: dict[int, int]) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,16 +13,20 @@ PIVOT_SAMPLE = 2_000  # vectors the pivots are chosen from
 
 
 def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """``id`` and ``vector`` (doubles) of rows with an id and only finite components.
-
-    Vectors of another length than most can't be compared and are left out too.
-    """
+    """``id`` and ``vector`` (doubles) of rows with an id and only finite components."""
     vector = F.col(vector_col).cast("array<double>")
-    rows = (table.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector"))
+    return (table.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector"))
             .where("id is not null and size(vector) > 0")
             .where(F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))))
-    common = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
-    return rows.where(F.size("vector") == (common[0].n if common else 0))
+
+
+def by_length(vectors: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``search`` applied to the vectors of each length, as only those can be compared.
+
+    A table holds the output of one model or a few, so there are few lengths.
+    """
+    lengths = [r.n for r in vectors.select(F.size("vector").alias("n")).distinct().orderBy("n").collect()]
+    return reduce(DataFrame.union, [search(vectors.where(F.size("vector") == n)) for n in lengths or [0]])
 
 
 def matrix(column) -> np.ndarray:

@@ -60,6 +60,24 @@ def test_search_equals_scoring_every_row(spark, monkeypatch, block, ring):
     assert found == wanted
 
 
+def test_vectors_of_every_length_meet_their_own_kind(spark):
+    rng = np.random.default_rng(3)
+    vectors = [rng.normal(size=n) for n in (8,) * 40 + (5,) * 20 + (3,) * 10]
+    vectors += [vectors[45] * 2, vectors[65], [1.0, 2.0], [1.0, 2.0, 0.0]]
+    cosine = lambda a, b: a @ b / np.linalg.norm(a) / np.linalg.norm(b)
+    vectors = [np.array(v) for v in vectors]
+    links = [sum(i != j and len(a) == len(b) and cosine(a, b) >= 0.9 for j, b in enumerate(vectors)) for i, a in enumerate(vectors)]
+    found = {r.vec_id: r for r in near_duplicate_vectors(frame(spark, vectors)).collect()}
+    assert [found[i].n_links for i in range(len(vectors))] == links
+    assert found[70].component_id <= 45 and links[72] == 0
+
+    whole = [np.floor(64 * v).astype(int) for v in vectors]
+    wanted = sorted((i, rank, j, -score) for i, a in enumerate(whole) if i % 4 == 0
+                    for rank, (score, j) in enumerate(sorted((-int(a @ b), j) for j, b in enumerate(whole)
+                                                             if i != j and len(a) == len(b))[:6], 1))
+    assert sorted(map(tuple, top_inner_products(frame(spark, vectors), F.col("vec_id") % 4 == 0, k=6).collect())) == wanted
+
+
 def test_few_rows_repeated_rows_and_empty_tables(spark):
     table = frame(spark, [[1.0] * 8, [2.0] * 8])
     table = table.union(table)
