@@ -34,8 +34,20 @@ def click_stream_publish(clicks: DataFrame, partitions: int = OUT_PARTITIONS) ->
     return encoded.withColumn("out_partition", key_partition(F.col("key"), partitions))
 
 
+def publish_in_ranges(clicks: DataFrame, partitions: int = OUT_PARTITIONS) -> DataFrame:
+    """Messages laid out for files: each task holds a range of output partition, user and time.
+
+    A user with very many clicks is written by several tasks. In the order of
+    their names, the files of an output partition hold every user's messages in
+    time order.
+    """
+    order = ["out_partition", "user_id", "ts_ms"]
+    keyed = clicks.select("user_id", "ts_ms", key_partition(F.col("user_id"), partitions).alias("out_partition"))
+    return _messages(keyed.repartitionByRange(*order).sortWithinPartitions(*order))
+
+
 def publish_ordered(clicks: DataFrame, partitions: int = OUT_PARTITIONS) -> DataFrame:
-    """Messages laid out for writing: one Spark partition per output partition.
+    """Messages laid out for a topic: one Spark partition per output partition.
 
     Rows are hash-partitioned on ``out_partition`` and sorted by key and time
     inside each partition, so one user's messages ascend by time in the
@@ -48,6 +60,11 @@ def publish_ordered(clicks: DataFrame, partitions: int = OUT_PARTITIONS) -> Data
     # requires that ordering and would otherwise re-sort, losing time order.
     laid_out = (base.repartition(partitions, "out_partition")
                 .sortWithinPartitions("out_partition", "user_id", "ts_ms"))
+    return _messages(laid_out)
+
+
+def _messages(laid_out: DataFrame) -> DataFrame:
+    """Encoded messages with their output partition, in the order given."""
     second = floor_to(F.col("ts_ms"), 1000)
     return laid_out.select(
         F.col("user_id").alias("key"),

@@ -35,8 +35,9 @@ GAP_S = 60
 SESSION_COLUMNS = ["user_id", "first_ms", "last_ms", "clicks", "closed_at_ms"]
 
 
-def merge_intervals(intervals: DataFrame, gap_ms: int, key: str = "user_id") -> DataFrame:
-    """Merge ``(key, first_ms, last_ms, clicks)`` intervals closer than ``gap_ms``.
+def merge_intervals(intervals: DataFrame, gap_ms: int, key: str = "user_id",
+                    counts: list[str] = ["clicks"]) -> DataFrame:
+    """Merge ``(key, first_ms, last_ms, *counts)`` intervals closer than ``gap_ms``.
 
     Intervals may overlap or nest (a stored session and a late click inside
     it); an interval joins the current session when its start is at most
@@ -51,9 +52,9 @@ def merge_intervals(intervals: DataFrame, gap_ms: int, key: str = "user_id") ->
                 .withColumn("session_no", F.sum("starts").over(upto)))
     return (numbered.groupBy(key, "session_no")
             .agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"),
-                 F.sum("clicks").alias("clicks"))
-            .select(key, "first_ms", "last_ms", "clicks",
-                    (F.col("last_ms") + F.lit(gap_ms)).alias("closed_at_ms")))
+                 *(F.sum(c).alias(c) for c in counts))
+            .select(key, "first_ms", "last_ms", counts[0],
+                    (F.col("last_ms") + F.lit(gap_ms)).alias("closed_at_ms"), *counts[1:]))
 
 
 def slot_summaries(clicks: DataFrame, gap_ms: int) -> DataFrame:

@@ -2,32 +2,25 @@
 
 Exact counts are map-side combined aggregates. The approximate reports use
 mergeable sketches so that each task ships a bounded summary instead of its
-rows: a Misra-Gries summary for heavy hitters, HyperLogLog for distinct
+rows: a frequent-items sketch for heavy hitters, HyperLogLog for distinct
 users and Greenwald-Khanna (``percentile_approx``) for quantiles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.functions.ranking import top_k
 from clickpulse.functions.timecols import epoch_ms_of, floor_to, hour_start_of, utc_date_of_ms
-from clickpulse.functions.workers import ship_by_value
-from clickpulse.session import reliable_checkpoint
-
-ship_by_value(__name__)
 
-# Counters kept per Misra-Gries summary. Every estimate undercounts by at
-# most N / (MG_COUNTERS + 1) = 0.0005 N, half the error the report allows.
-MG_COUNTERS = 1999
-# Report users whose estimate reaches this share of all clicks: with the
-# error above, every user at 1 % is reported and none below 0.95 %.
-HEAVY_SHARE = 0.01
+# Users the frequent-items sketch tracks: its counts are off by at most
+# 3.5 / SKETCH_ITEMS of all clicks, far below the 0.1 % the report allows.
+SKETCH_ITEMS = 20_000
+# Report users whose estimate reaches this share of all clicks: every user at
+# 1 % is reported and none below 0.9 %, and there can't be more than MOST_REPORTED.
 REPORT_SHARE = 0.0095
+MOST_REPORTED = 200
 # HLL sketch size (2**14 registers): about 0.8 % relative standard error.
 HLL_LG_K = 14
 # Rank accuracy of percentile_approx: rank error at most N / 10000.
@@ -42,58 +35,16 @@ def heaviest_users(clicks: DataFrame, k: int = 10) -> DataFrame:
             .select("rank", "user_id", "clicks", (F.col("clicks") / total).alias("share")))
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One task's Misra-Gries summary of ``user_id``, plus its row count.
-
-    Counts are merged batch by batch; whenever more than ``4 * MG_COUNTERS``
-    users are held, every count drops by the ``(MG_COUNTERS + 1)``-th largest
-    and non-positive counts are removed. Each such step removes at least
-    ``MG_COUNTERS + 1`` times the amount subtracted from any one user, so
-    the total undercount of a user is at most ``rows / (MG_COUNTERS + 1)``.
-    """
-    counts = pd.Series(dtype="int64")
-    rows = 0
-
-    def prune(c: pd.Series) -> pd.Series:
-        if len(c) <= MG_COUNTERS:
-            return c
-        cut = c.nlargest(MG_COUNTERS + 1).iloc[-1]
-        c = c - cut
-        return c[c > 0]
-
-    for batch in batches:
-        rows += len(batch)
-        counts = counts.add(batch["user_id"].value_counts(dropna=False), fill_value=0)
-        if len(counts) > 4 * MG_COUNTERS:
-            counts = prune(counts)
-    counts = prune(counts).astype("int64")
-    summary = pd.DataFrame({"user_id": counts.index.astype(object), "c": counts.values,
-                            "is_total": False})
-    total = pd.DataFrame({"user_id": [None], "c": [rows], "is_total": [True]})
-    yield pd.concat([summary, total], ignore_index=True)
-
-
 def approx_heavy_hitters(clicks: DataFrame) -> DataFrame:
     """Users with at least 1 % of all clicks, with an estimate of their count.
 
-    Each task reduces its clicks to a Misra-Gries summary of at most
-    ``MG_COUNTERS`` users; the summaries are summed per user and pruned once
-    more by the ``(MG_COUNTERS + 1)``-th largest sum, which keeps the total
-    undercount within ``N / (MG_COUNTERS + 1)`` (summaries are mergeable).
-    Only summaries are shuffled, never the clicks. The summaries (at most
-    ``MG_COUNTERS + 1`` rows per task) are materialised once in the shared
-    checkpoint folder, so the total and the cut read them, not the clicks.
+    One pass with Spark's frequent-items sketch: tasks ship sketches of bounded
+    size, never their clicks.
     """
-    summaries = reliable_checkpoint(clicks.select("user_id").mapInPandas(
-        _misra_gries, "user_id string, c long, is_total boolean"))
-    n = summaries.filter("is_total").agg(F.sum("c")).scalar()
-    merged = (summaries.filter(~F.col("is_total"))
-              .groupBy("user_id").agg(F.sum("c").alias("c")))
-    cut = merged.orderBy(F.col("c").desc()).limit(MG_COUNTERS + 1).agg(
-        F.when(F.count(F.lit(1)) > MG_COUNTERS, F.min("c")).otherwise(F.lit(0))).scalar()
-    return (merged.withColumn("clicks_approx", F.col("c") - cut)
-            .filter(F.col("clicks_approx") >= F.lit(REPORT_SHARE) * n)
-            .select("user_id", F.col("clicks_approx").cast("bigint").alias("clicks_approx")))
+    sketch = F.expr(f"approx_top_k(user_id, {MOST_REPORTED}, {SKETCH_ITEMS})")
+    found = clicks.agg(F.count("*").alias("n"), sketch.alias("top")).select("n", F.explode("top").alias("top"))
+    return (found.where(F.col("top.count") >= F.lit(REPORT_SHARE) * F.col("n"))
+            .select(F.col("top.item").alias("user_id"), F.col("top.count").alias("clicks_approx")))
 
 
 def daily_active_users(clicks: DataFrame) -> DataFrame:

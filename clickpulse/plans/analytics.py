@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickpulse.operators import profiles, sessions, traffic, visits
+from clickpulse.operators import behaviour, profiles, sessions, traffic, visits
+from clickpulse.session import reliable_checkpoint, scratch_path
+from clickpulse.sources.tables import write_table
 from clickpulse.sources.topic import read_clicks
 
 GAP_S = 60
@@ -72,6 +74,14 @@ def session_length_quantiles_approx(spark: SparkSession, base_dir: str,
     return profiles.session_length_quantiles_approx(_durations(spark, base_dir, gap_s))
 
 
+def user_behaviour_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every user's behaviour group; the groups' sizes and centres are written as a table."""
+    features = reliable_checkpoint(behaviour.behaviour_features(_durations(spark, base_dir, GAP_S)))
+    grouped = behaviour.user_groups(features)
+    write_table(behaviour.group_centres(grouped), scratch_path(spark, "behaviour-groups"))
+    return grouped.select("user_id", "group_id")
+
+
 def retention_by_first_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many of the users first seen on each day come back on later days."""
     return profiles.retention_by_first_day(visits.daily_user_visits(read_clicks(spark, base_dir)))

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the feed jobs in ``feed``, used by the tests."""
 
-from clickpulse.plans.consumer_sql import CLICKS_CTE
+from clickpulse.plans.consumer_sql import CLICKS_CTE, SESSIONS_CTE
 
 # A line is a click when it has a ';' and its time field is a signed ASCII
 # integer within the timestamp range.
@@ -87,6 +87,14 @@ FROM clicks c
 LEFT JOIN (SELECT * FROM holding WHERE group_id = 'session-builder') h USING (msg_partition)
 WHERE h.committed_offset IS NULL OR c.msg_offset >= h.committed_offset"""
 
+SESSION_RECOVERY_SQL = SESSIONS_CTE + "," + _HOLDING + """,
+pending AS (SELECT c.user_id, c.ts_ms FROM clicks c
+            LEFT JOIN (SELECT * FROM holding WHERE group_id = 'session-builder') h USING (msg_partition)
+            WHERE h.committed_offset IS NULL OR c.msg_offset >= h.committed_offset)
+SELECT s.user_id, s.first_ms, s.last_ms, s.clicks, s.closed_at_ms, count(*) AS new_clicks
+FROM sessions s JOIN pending p ON p.user_id = s.user_id AND p.ts_ms BETWEEN s.first_ms AND s.last_ms
+GROUP BY ALL"""
+
 CONSUMER_GROUP_LAG_SQL = "WITH" + _HOLDING + """,
 offsets AS (SELECT DISTINCT msg_partition, msg_offset FROM click_lines WHERE topic = 'site-clicks'),
 parts AS (SELECT msg_partition, max(msg_offset) + 1 AS end_offset FROM offsets GROUP BY ALL),

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.operators import bots, classifier, publish
+from clickpulse.session import scratch_path
 from clickpulse.sources.stores import list_bots as stored_bots
 from clickpulse.sources.stores import read_spider_flags
+from clickpulse.sources.tables import read_back
 from clickpulse.sources.topic import read_clicks
 from clickpulse.operators.visits import tumbling_click_counts
 
@@ -77,12 +79,23 @@ def gated_republish(spark: SparkSession, base_dir: str,
     return publish.click_stream_publish(kept, partitions)
 
 
+def published_clicks(spark: SparkSession, base_dir: str, partitions: int = publish.OUT_PARTITIONS) -> DataFrame:
+    """Publish all clicks to a folder of keyed messages and read it back."""
+    return write_messages(read_clicks(spark, base_dir), scratch_path(spark, "messages"), partitions)
+
+
+def republished_clicks(spark: SparkSession, base_dir: str, partitions: int = publish.OUT_PARTITIONS) -> DataFrame:
+    """Publish the clicks of users without a bot flag and read the messages back."""
+    return gated_republish_job(spark, base_dir, scratch_path(spark, "messages"), partitions)
+
+
 def write_messages(clicks: DataFrame, out_dir: str,
-                   partitions: int = publish.OUT_PARTITIONS) -> None:
+                   partitions: int = publish.OUT_PARTITIONS) -> DataFrame:
     """Write keyed messages as one folder per output partition, per-user time order kept."""
-    laid_out = publish.publish_ordered(clicks, partitions)
+    laid_out = publish.publish_in_ranges(clicks, partitions)
     (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("out_partition").parquet(out_dir))
+    return read_back(laid_out, out_dir)
 
 
 def write_kafka(clicks: DataFrame, bootstrap_servers: str, topic: str,
@@ -95,10 +108,10 @@ def write_kafka(clicks: DataFrame, bootstrap_servers: str, topic: str,
 
 
 def gated_republish_job(spark: SparkSession, base_dir: str, out_dir: str,
-                        partitions: int = publish.OUT_PARTITIONS) -> None:
+                        partitions: int = publish.OUT_PARTITIONS) -> DataFrame:
     """Drop clicks of users flagged as of this run, then publish the rest by key."""
     kept = bots.drop_flagged_clicks(read_clicks(spark, base_dir), read_spider_flags(spark, base_dir))
-    write_messages(kept, out_dir, partitions)
+    return write_messages(kept, out_dir, partitions)
 
 
 def bot_threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:

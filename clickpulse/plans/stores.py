@@ -10,7 +10,7 @@ from clickpulse.operators import boards, bots, profiles, restatement, sessions
 from clickpulse.plans import consumer
 from clickpulse.session import reliable_checkpoint, scratch_path
 from clickpulse.sources.stores import read_board_entries, read_history_requests, read_spider_flags
-from clickpulse.sources.tables import read_table, write_table
+from clickpulse.sources.tables import read_back, read_table, replace_keys, write_table
 from clickpulse.sources.topic import read_clicks, table_path
 from clickpulse.streaming.stores import BatchStore
 
@@ -42,21 +42,40 @@ def session_history_store(spark: SparkSession, base_dir: str, gap_s: int = GAP_S
 
 
 def session_history_lookup(spark: SparkSession, base_dir: str, gap_s: int = GAP_S) -> DataFrame:
-    return profiles.session_history_lookup(read_history_requests(spark, base_dir),
-                                           session_history_store(spark, base_dir, gap_s))
+    """Answers to the stored requests; sessions are built for the requested users only."""
+    requests = read_history_requests(spark, base_dir)
+    asked = read_clicks(spark, base_dir).join(requests.select("user_id").distinct(), "user_id", "left_semi")
+    return profiles.session_history_lookup(requests, sessions.session_durations(sessions.user_sessions(asked, gap_s)))
+
+
+def stored_session_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every session to the history table and read it back."""
+    return write_session_history(session_history_store(spark, base_dir), scratch_path(spark, "history"))
+
+
+def stored_final_boards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the four keyed stores of the consumer job and read them back."""
+    return write_final_boards(spark, base_dir, scratch_path(spark, "final-boards"))
+
+
+def stored_board_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the upserted boards as the next version of the board table."""
+    return write_table(board_upsert_merge(spark, base_dir), scratch_path(spark, "board-entries"))
+
+
+def stored_flag_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the merged bot flags as the next version of the flag table."""
+    return write_table(spider_flag_merge(spark, base_dir), scratch_path(spark, "bot-flags"))
 
 
 def write_session_history(history: DataFrame, out_dir: str) -> DataFrame:
     """Store sessions by start date and read the table back.
 
     ``history`` holds all sessions of each user in it and replaces what is
-    stored of them, whatever dates that was on; other users' sessions stay.
+    stored of them, whatever dates that was on; other users' sessions stay, and
+    only the buckets of the users in ``history`` are written.
     """
-    stored = read_table(history.sparkSession, out_dir)
-    if stored is not None:
-        others = stored.join(history.select("user_id").distinct(), "user_id", "left_anti")
-        history = history.unionByName(others)
-    return write_table(history, out_dir, ["session_date"])
+    return replace_keys(history, out_dir, "user_id", ["session_date"])
 
 
 def write_final_boards(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
@@ -68,7 +87,7 @@ def write_final_boards(spark: SparkSession, base_dir: str, out_dir: str) -> Data
     state = consumer.final_board_state(spark, base_dir)
     (state.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("board").parquet(out_dir))
-    return spark.read.parquet(out_dir)
+    return read_back(state, out_dir)
 
 
 # Incremental session maintenance -------------------------------------------------------------

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from clickpulse.operators import restatement, sessions
@@ -107,6 +109,33 @@ def test_published_messages_keep_each_user_in_one_partition_in_time_order(spark,
             last[r.key] = t
 
 
+def test_a_user_with_many_messages_is_written_by_several_tasks_in_time_order(spark, scratch_dir):
+    rows = clicks(spark, [("hot", 1_000 * ((i * 7919) % 4000)) for i in range(4000)] + [("u", 5), ("v", 6)]).repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        written = producer.write_messages(rows, scratch_dir, partitions=3)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert written.columns == ["key", "value", "out_partition"] and written.count() == 4002
+    hot = written.where("key = 'hot'").select(F.input_file_name().alias("file"), "value").collect()
+    by_file: dict[str, list[int]] = {}
+    for r in hot:
+        by_file.setdefault(r.file.rsplit("/", 1)[1], []).append(int(r.value.split(";")[1]))
+    assert len(by_file) > 3
+    assert [t for name in sorted(by_file) for t in by_file[name]] == sorted(1_000 * i for i in range(4000))
+
+
+def test_a_history_write_touches_only_the_buckets_of_its_users(spark, scratch_dir):
+    day = 86_400_000
+    history = lambda rows: sessions.with_session_date(sessions.session_durations(sessions.user_sessions(clicks(spark, rows))))
+    users = [f"u{i}" for i in range(60)]
+    stores.write_session_history(history([(u, day) for u in users]), scratch_dir)
+    stored = stores.write_session_history(history([("u3", day), ("u3", 3 * day)]), scratch_dir)
+    assert rows_of(stored, "user_id", "first_ms") == sorted([(u, day) for u in users] + [("u3", 3 * day)])
+    assert len([n for n in os.listdir(f"{scratch_dir}/v000001") if n.startswith("bucket=")]) > 8
+    assert len([n for n in os.listdir(f"{scratch_dir}/v000002") if n.startswith("bucket=")]) == 1
+
+
 def test_restated_windows_replace_the_published_ones_once(spark):
     feed = [("a", 0), ("b", 200_000), ("a", 1_000), ("c", 2_000), ("b", 201_000)]
     rows = clicks(spark, feed).withColumn("broker_time", F.timestamp_millis(F.col("msg_offset") * 1000))

@@ -70,6 +70,14 @@ CASES = [
     (consumer.click_board_top10_after_expiry, consumer_sql.CLICK_BOARD_TOP10_AFTER_EXPIRY_SQL),
     (analytics.retention_by_first_day, analytics_sql.RETENTION_BY_FIRST_DAY_SQL),
     (producer.bot_threshold_sweep, producer_sql.BOT_THRESHOLD_SWEEP_SQL),
+    # Jobs that write their tables and return what they wrote.
+    (feed.ingested_clicks, feed_sql.CLICK_TOPIC_INGEST_SQL),
+    (feed.resumed_clicks, feed_sql.RESUME_FROM_COMMITTED_OFFSETS_SQL),
+    (feed.session_recovery, feed_sql.SESSION_RECOVERY_SQL),
+    (stores.stored_session_history, stores_sql.SESSION_HISTORY_STORE_SQL),
+    (stores.stored_final_boards, consumer_sql.FINAL_BOARD_STATE_SQL),
+    (stores.stored_board_merge, stores_sql.BOARD_UPSERT_MERGE_SQL),
+    (stores.stored_flag_merge, stores_sql.SPIDER_FLAG_MERGE_SQL),
 ]
 
 
