@@ -4,7 +4,8 @@ The pieces lie in a double-array trie. A text's best segmentation is the path
 of pieces with the largest sum of log scores (Viterbi); characters outside
 the vocabulary become byte pieces. A text is first cut wherever no piece spans
 two neighbouring bytes, which never changes the best path, and the algorithm
-then runs over all distinct cuts of a batch at once in numpy.
+then runs over all distinct cuts of a batch at once in numpy. Long cuts, such
+as words of a megabyte, are few and run one by one.
 
 The trie spells the white-space marker as a plain space. A marker character
 in the text itself is thus no space and becomes bytes, so decoding gives back
@@ -26,6 +27,8 @@ from clickpulse.llm.arrays import map_texts, mix64, row_slices, run_hashes, text
 MARKER = "▁"
 UNKNOWN_PENALTY = 10.0  # an unknown character scores this much below the worst piece
 SLICE_BYTES = 1 << 20
+LONG_CUT = 256  # longer cuts run one by one; a square, as the widths of shared tables are
+LOOKUP_BYTES = 1 << 16
 UNIGRAM, NORMAL, BYTE = 1, 1, 6  # codes of the model file for its type and for kinds of pieces
 
 
@@ -157,6 +160,50 @@ def _best_paths(table: PieceTable, text: np.ndarray, lengths: np.ndarray) -> tup
     return path[path >= 0], (path >= 0).sum(1)
 
 
+def _edges(table: PieceTable, text: np.ndarray, low: int, high: int) -> list[np.ndarray]:
+    """Start, end, piece and score of all that may start in ``low..high``, by start and then end.
+
+    An unknown character comes as piece -1.
+    """
+    starts, state, depth = np.arange(low, high), np.zeros(high - low, np.int32), 0
+    found, known = [], np.zeros(high - low, bool)
+    char_len = np.select([text[low:high] < 0x80, text[low:high] < 0xE0, text[low:high] < 0xF0], [1, 2, 3], 4)
+    while len(starts):
+        inside = starts + depth < len(text)
+        starts, state = starts[inside], state[inside]
+        following = table.base[state] + text[starts + depth]
+        inside = table.check[following] == state
+        starts, state, depth = starts[inside], following[inside], depth + 1
+        ends = table.piece[state] >= 0
+        begin, piece = starts[ends], table.piece[state[ends]]
+        known[begin[char_len[begin - low] == depth] - low] = True
+        found.append((begin, begin + depth, piece, table.score[piece]))
+    lost = np.flatnonzero(~known & (text[low:high] & 0xC0 != 0x80))
+    found.append((lost + low, lost + low + char_len[lost], np.full(len(lost), -1),
+                  np.full(len(lost), table.score.min() - UNKNOWN_PENALTY)))
+    columns = [np.concatenate(column) for column in zip(*found)]
+    order = np.argsort(columns[0], kind="stable")
+    return [column[order] for column in columns]
+
+
+def _best_path(table: PieceTable, text: np.ndarray) -> np.ndarray:
+    """Viterbi over one cut of any length; its time grows with the length alone."""
+    best, back, last = [-np.inf] * (len(text) + 1), [0] * (len(text) + 1), [-1] * (len(text) + 1)
+    best[0] = 0.0
+    for low in range(0, len(text), LOOKUP_BYTES):
+        edges = _edges(table, text, low, min(len(text), low + LOOKUP_BYTES))
+        for start, end, piece, score in zip(*(column.tolist() for column in edges)):
+            value = best[start] + score
+            if value > best[end]:
+                best[end], back[end], last[end] = value, start, piece
+    path, at = [], len(text)
+    while at > 0:
+        start = back[at]
+        path.extend([last[at]] if last[at] >= 0 else table.byte_id[text[start:at]][::-1].tolist())
+        at = start
+    return np.array(path[::-1], np.int32)
+
+
 def encode_slice(table: PieceTable, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of the texts end to end, and their number per text; an empty text has none."""
     full = np.flatnonzero(np.diff(offsets))
@@ -174,7 +221,7 @@ def encode_slice(table: PieceTable, data: np.ndarray, offsets: np.ndarray) -> tu
     pieces, counts = [], np.zeros(len(sample), np.int64)
     order = np.argsort(size, kind="stable")
     low = 0
-    for width in np.unique(np.ceil(size ** 0.5) ** 2).astype(np.int64):
+    for width in np.unique(np.ceil(size[size <= LONG_CUT] ** 0.5) ** 2).astype(np.int64):
         high = int(np.searchsorted(size[order], width, "right"))
         for at in range(low, high, max(1, (1 << 20) // int(width))):
             rows = order[at:min(high, at + max(1, (1 << 20) // int(width)))]
@@ -183,6 +230,9 @@ def encode_slice(table: PieceTable, data: np.ndarray, offsets: np.ndarray) -> tu
             pieces.append(ids)
             counts[rows] = n
         low = high
+    for row in order[low:]:
+        pieces.append(_best_path(table, data[begin[row]:begin[row] + size[row]]))
+        counts[row] = len(pieces[-1])
     pieces = np.concatenate(pieces)
     first = np.empty(len(sample), np.int64)
     first[order] = np.cumsum(counts[order]) - counts[order]

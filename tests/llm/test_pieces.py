@@ -28,6 +28,25 @@ def test_round_trip_of_odd_texts(spark, table):
     assert pieces.encode(frame(spark, texts).where("false"), table).count() == 0
 
 
+def test_long_words_take_the_same_paths_as_short_ones(table, monkeypatch):
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("aehinrst  eé漢😀\x00_1", k=rng.randrange(250))).encode() for _ in range(300)]
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    offsets = np.cumsum([0, *map(len, texts)])
+    together = pieces.encode_slice(table, data, offsets)
+    monkeypatch.setattr(pieces, "LONG_CUT", 0)
+    monkeypatch.setattr(pieces, "LOOKUP_BYTES", 7)
+    alone = pieces.encode_slice(table, data, offsets)
+    assert (together[0] == alone[0]).all() and (together[1] == alone[1]).all()
+
+
+def test_word_of_a_megabyte(table):
+    word = np.random.default_rng(3).choice(np.frombuffer(b"aehilnorstu", np.uint8), 1 << 20)
+    ids, counts = pieces.encode_slice(table, word, np.array([0, len(word)]))
+    data, _ = pieces.decode_slice(table, ids, counts)
+    assert (data == word).all() and counts[0] < len(word) / 2
+
+
 def test_paths_score_as_high_as_the_reference_implementation(spark, table, model_path, data_root):
     import sentencepiece
     from sentencepiece import sentencepiece_model_pb2
