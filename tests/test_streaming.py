@@ -96,6 +96,32 @@ def test_redelivered_copies_in_later_batches_count_once(spark, scratch_dir):
                                                               (2, "a", 3000)]
 
 
+def test_partition_a_day_behind_loses_nothing_and_late_copies_count_once(spark, scratch_dir):
+    feed, day_ms = Feed(spark, scratch_dir), 86_400_000
+    first = [("a;1", 0, 8191, BROKER_BASE_MS), ("a;2", 0, 8192, BROKER_BASE_MS), (None, 0, 8193, BROKER_BASE_MS)]
+    behind = [("b;3", 1, 0, BROKER_BASE_MS - day_ms), ("b;4", 1, 2, BROKER_BASE_MS - day_ms)]
+    much_later = [("a;5", 0, 8194, BROKER_BASE_MS + 9 * day_ms), *first, *behind, ("b;6", 1, 1, BROKER_BASE_MS - day_ms)]
+    for rows in (first, behind, much_later + much_later):
+        click_lines(spark, rows).coalesce(1).write.mode("append").parquet(feed.topic_dir)
+        feed.ingest()
+    got = ingest.read_ingested(spark, f"{scratch_dir}/clicks")
+    assert rows_of(got, "msg_partition", "msg_offset", "ts_ms") == [
+        (0, 8191, 1), (0, 8192, 2), (0, 8194, 5), (1, 0, 3), (1, 1, 6), (1, 2, 4)]
+    assert rows_of(spark.read.parquet(f"{scratch_dir}/quarantine"), "msg_offset", "reason") == [(8193, "null_value")]
+
+
+def test_block_of_offsets_read_whole_is_remembered(spark, scratch_dir):
+    feed = Feed(spark, scratch_dir)
+    whole = spark.range(1 << ingest.BLOCK_BITS).selectExpr(
+        "'a' AS key", "concat('a;', id) AS value", "'site-clicks' AS topic", "0 AS msg_partition", "id AS msg_offset",
+        "timestamp_millis(id) AS broker_time")
+    for _ in range(2):
+        whole.write.mode("append").parquet(feed.topic_dir)
+        feed.ingest()
+    got = ingest.read_ingested(spark, f"{scratch_dir}/clicks")
+    assert got.count() == got.select("msg_offset").distinct().count() == 1 << ingest.BLOCK_BITS
+
+
 def test_one_batch_stream_equals_the_batch_job(spark, sf_small, scratch_dir):
     read_click_lines(spark, sf_small).coalesce(1).write.parquet(f"{scratch_dir}/topic")
     state = live.run_live_leaderboards(file_click_stream(spark, f"{scratch_dir}/topic"), scratch_dir)
