@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.operators import bots, classifier, publish
+from clickpulse.operators import bots, classifier, farms, publish
 from clickpulse.session import scratch_path
 from clickpulse.sources.stores import list_bots as stored_bots
 from clickpulse.sources.stores import read_spider_flags
 from clickpulse.sources.tables import read_back
-from clickpulse.sources.topic import read_clicks
+from clickpulse.sources.topic import read_clicks, table_path
 from clickpulse.operators.visits import tumbling_click_counts
 
 WINDOW_S = 60
@@ -117,3 +117,9 @@ def gated_republish_job(spark: SparkSession, base_dir: str, out_dir: str,
 def bot_threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flagged windows, flagged users and dropped clicks at every possible threshold."""
     return bots.threshold_sweep(tumbling_click_counts(read_clicks(spark, base_dir)))
+
+
+def bot_farms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of users who click in the same seconds, over the topic and the clicks kept for review."""
+    reviewed = spark.read.parquet(table_path(base_dir, "reviewed_clicks")).select("user_id", "ts_ms")
+    return farms.bot_farms(read_clicks(spark, base_dir).select("user_id", "ts_ms").union(reviewed))

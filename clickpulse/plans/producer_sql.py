@@ -76,3 +76,26 @@ drops AS (
 SELECT t.threshold, CAST(coalesce(sum(d.n), 0) AS BIGINT) AS flagged_windows, count(d.user_id) AS flagged_users,
        CAST(coalesce(sum(d.dropped), 0) AS BIGINT) AS dropped_clicks
 FROM thresholds t LEFT JOIN drops d USING (threshold) GROUP BY t.threshold"""
+
+BOT_FARMS_SQL = CLICKS_CTE.replace("WITH", "WITH RECURSIVE", 1) + """,
+seconds AS (
+    SELECT DISTINCT user_id, (ts_ms - (((ts_ms % 1000) + 1000) % 1000)) // 1000 AS second
+    FROM (SELECT user_id, ts_ms FROM clicks UNION ALL SELECT user_id, ts_ms FROM reviewed_clicks)
+    WHERE user_id IS NOT NULL AND ts_ms IS NOT NULL
+),
+sizes AS (SELECT user_id, count(*) AS n FROM seconds GROUP BY user_id HAVING count(*) >= 20),
+shared AS (
+    SELECT a.user_id AS a, b.user_id AS b, count(*) AS common
+    FROM seconds a JOIN seconds b ON a.second = b.second AND a.user_id <> b.user_id GROUP BY ALL
+),
+links AS (
+    SELECT a, b FROM shared JOIN sizes x ON x.user_id = a JOIN sizes y ON y.user_id = b
+    WHERE 100 * common >= 80 * (x.n + y.n - common)
+),
+reached AS (
+    SELECT a AS user_id, b AS other FROM links
+    UNION
+    SELECT r.user_id, l.b FROM reached r JOIN links l ON l.a = r.other
+)
+SELECT min(other) AS farm_id, user_id, any_value(n) AS active_seconds
+FROM reached JOIN sizes USING (user_id) GROUP BY user_id"""

@@ -70,6 +70,7 @@ CASES = [
     (consumer.click_board_top10_after_expiry, consumer_sql.CLICK_BOARD_TOP10_AFTER_EXPIRY_SQL),
     (analytics.retention_by_first_day, analytics_sql.RETENTION_BY_FIRST_DAY_SQL),
     (producer.bot_threshold_sweep, producer_sql.BOT_THRESHOLD_SWEEP_SQL),
+    (producer.bot_farms, producer_sql.BOT_FARMS_SQL),
     # Jobs that write their tables and return what they wrote.
     (feed.ingested_clicks, feed_sql.CLICK_TOPIC_INGEST_SQL),
     (feed.resumed_clicks, feed_sql.RESUME_FROM_COMMITTED_OFFSETS_SQL),
