@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickpulse.functions.graph import connected_components
 from clickpulse.llm.arrays import group_starts, map_texts, mix64, row_slices, run_hashes, text_buffers, whole_groups
-from clickpulse.llm.graph import connected_components, in_blocks, spanning_links
+from clickpulse.llm.graph import in_blocks, spanning_links
 from clickpulse.session import reliable_checkpoint
 
 SLICE_BYTES = 1 << 20

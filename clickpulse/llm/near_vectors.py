@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickpulse.functions.graph import connected_components
 from clickpulse.llm.arrays import group_starts, whole_groups
-from clickpulse.llm.graph import connected_components, in_blocks
+from clickpulse.llm.graph import in_blocks
 from clickpulse.llm.vectors import by_length, distances, matrix, pivots, usable_vectors
 from clickpulse.session import reliable_checkpoint
 
