@@ -34,8 +34,8 @@ class _Intervals:
 
     columns: list[str]
 
-    def __init__(self, size_s: int):
-        self.size_ms = size_s * 1000
+    def __init__(self, size_s: int, delay_ms: int = DELAY_MS):
+        self.size_ms, self.delay_ms = size_s * 1000, delay_ms
 
     def of(self, clicks: DataFrame) -> DataFrame: ...
     def merged(self, intervals: DataFrame) -> DataFrame: ...
@@ -54,8 +54,8 @@ class _Intervals:
             before = spark.read.parquet(f"{root}/{batch_id - 1}")
             clock = before.agg(F.max("last_ms")).collect()[0][0]
             if clock is not None:
-                held = clicks.where(self.late_at() > clock - DELAY_MS)
-                before = before.where(self.closed_at() > clock - DELAY_MS)
+                held = clicks.where(self.late_at() > clock - self.delay_ms)
+                before = before.where(self.closed_at() > clock - self.delay_ms)
             found = self.merged(self.of(held).select(self.columns).unionByName(before.select(self.columns)))
         else:
             found = self.merged(self.of(held).select(self.columns))
@@ -63,7 +63,7 @@ class _Intervals:
         found.write.mode("overwrite").parquet(f"{root}/{batch_id}")
         written = spark.read.parquet(f"{root}/{batch_id}")
         clock = written.agg(F.max("last_ms")).collect()[0][0]
-        return written.where(F.lit(False) if clock is None else self.closed_at() <= clock - DELAY_MS)
+        return written.where(F.lit(False) if clock is None else self.closed_at() <= clock - self.delay_ms)
 
 
 class Windows(_Intervals):

@@ -24,9 +24,9 @@ from clickpulse.operators import boards, bots, sessions
 from clickpulse.streaming import stores
 from clickpulse.streaming.gate import first_block
 from clickpulse.streaming.ingest import click_table_stream, stream_click_ingest
-from clickpulse.streaming.intervals import Sessions
+from clickpulse.streaming.intervals import DELAY_MS, Sessions
 from clickpulse.streaming.source import run_available
-from clickpulse.streaming.windows import on_window_clock, stream_tumbling_counts
+from clickpulse.streaming.windows import stream_tumbling_counts
 
 WINDOW_SCHEMA = ("user_id STRING, window_start_ms BIGINT, window_end_ms BIGINT, first_ms BIGINT, "
                  "last_ms BIGINT, clicks BIGINT")
@@ -49,24 +49,19 @@ def _latest_counts(df: DataFrame) -> DataFrame:
 
 
 def run_window_query(clicks: DataFrame, root: str, window_s: int = 60, threshold: int = 80,
-                     delay: str = "1 millisecond") -> None:
+                     delay_ms: int = DELAY_MS) -> None:
     """Emit closed windows; upsert the click board, the bot set and the recent-bot board."""
     p = _paths(root)
-    windows = stream_tumbling_counts(on_window_clock(clicks, delay), window_s)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            batch.write.mode("overwrite").parquet(f"{p['windows']}/batch_id={batch_id}")
-            stores.write_batch(batch, p["ViewerCount"], batch_id, _latest_counts)
-            flagged = bots.flagged_windows(batch, threshold)
-            stores.write_batch(flagged, p["SPIDERS"], batch_id, bots.bot_blocklist)
-            stores.write_batch(flagged, p["SORTEDSPIDERS"], batch_id, bots.bot_last_seen)
-        finally:
-            batch.unpersist()
+        closed = stream_tumbling_counts(batch, f"{root}/_open_windows", batch_id, window_s, delay_ms)
+        closed.write.mode("overwrite").parquet(f"{p['windows']}/batch_id={batch_id}")
+        stores.write_batch(closed, p["ViewerCount"], batch_id, _latest_counts)
+        flagged = bots.flagged_windows(closed, threshold)
+        stores.write_batch(flagged, p["SPIDERS"], batch_id, bots.bot_blocklist)
+        stores.write_batch(flagged, p["SORTEDSPIDERS"], batch_id, bots.bot_last_seen)
 
-    run_available(windows.writeStream.outputMode("append").foreachBatch(each),
-                  p["_checkpoints/windows"])
+    run_available(clicks.writeStream.foreachBatch(each), p["_checkpoints/windows"])
 
 
 def _latest_sessions(df: DataFrame) -> DataFrame:
@@ -117,7 +112,7 @@ def board_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_live_leaderboards(messages: DataFrame, root: str, window_s: int = 60, gap_s: int = 60,
-                          threshold: int = 80, delay: str = "1 millisecond") -> DataFrame:
+                          threshold: int = 80, delay_ms: int = DELAY_MS) -> DataFrame:
     """One run of the live job over all input available now; returns the board state.
 
     Scheduling this repeatedly keeps the boards current: every query resumes
@@ -126,7 +121,7 @@ def run_live_leaderboards(messages: DataFrame, root: str, window_s: int = 60, ga
     spark = messages.sparkSession
     p = _paths(root)
     stream_click_ingest(messages, p["clicks"], p["quarantine"], p["_checkpoints/ingest"])
-    run_window_query(click_table_stream(spark, p["clicks"]), root, window_s, threshold, delay)
+    run_window_query(click_table_stream(spark, p["clicks"]), root, window_s, threshold, delay_ms)
     run_session_query(click_table_stream(spark, p["clicks"]), root, gap_s)
     return board_state(spark, root)
 

@@ -1,32 +1,21 @@
 """Tumbling windows on the live click stream.
 
 The watermark trails the largest click time of earlier micro-batches by
-``delay`` (1 ms by default). Each window is emitted once, in append mode, when
-the watermark passes its end; a click for a window that has been emitted is
-dropped as late. This is Spark's own streaming ``window`` aggregation: partial
-aggregation per micro-batch, state in the state store keyed by user, eviction
-by watermark. Sessions have a state of their own, see ``intervals``.
-
-For windows the watermark runs on a shifted clock, ``wm_time``, on which the
-earliest valid click time (0001-01-01) is the epoch. Spark starts every query
-with a watermark of 0, which on the plain clock would treat clicks before 1970
-as late even in the first micro-batch; on the shifted clock every valid click is
-after it. The shift is a whole number of days, so windows that divide a day stay
-aligned to the real epoch, and results are shifted back to real ms.
+``delay_ms`` (1 ms by default). Each window is emitted once, when the watermark
+passes its end; a click for a window that has been emitted is dropped as late.
+
+Open windows lie in a table that each micro-batch writes anew, see ``intervals``.
+Few windows are open at a time, so that costs much less than a state store in each
+of the shuffle's partitions, which every micro-batch has to load and commit.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from clickpulse.functions.parsing import MIN_EVENT_MS
-from clickpulse.operators.visits import visit_aggregates
+from clickpulse.streaming.intervals import DELAY_MS, Windows
 
 WATERMARK_DELAY = "1 millisecond"
-# Offset of the watermark clock: 0001-01-01T00:00:00Z becomes its epoch.
-# 62135596800000 ms is exactly 719162 days.
-CLOCK_SHIFT_MS = -MIN_EVENT_MS
 
 
 def watermarked_clicks(clicks: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
@@ -34,24 +23,7 @@ def watermarked_clicks(clicks: DataFrame, delay: str = WATERMARK_DELAY) -> DataF
     return clicks.withWatermark("event_time", delay)
 
 
-def on_window_clock(clicks: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Declare the click time on the shifted clock, ``wm_time``, as event time, trailing by ``delay``."""
-    shifted = F.timestamp_millis(F.col("ts_ms") + F.lit(CLOCK_SHIFT_MS))
-    return clicks.withColumn("wm_time", shifted).withWatermark("wm_time", delay)
-
-
-def _window_start_offset(size_ms: int) -> str | None:
-    offset = (-CLOCK_SHIFT_MS) % size_ms
-    return f"{offset} milliseconds" if offset else None
-
-
-def stream_tumbling_counts(clicks: DataFrame, window_s: int = 60) -> DataFrame:
-    """Per-user tumbling windows, emitted once after the watermark passes their end."""
-    start = _window_start_offset(window_s * 1000)
-    w = (F.window("wm_time", f"{window_s} seconds", startTime=start) if start
-         else F.window("wm_time", f"{window_s} seconds"))
-    counted = clicks.groupBy("user_id", w.alias("w")).agg(*visit_aggregates())
-    shift = F.lit(CLOCK_SHIFT_MS)
-    return counted.select("user_id", (F.unix_millis("w.start") - shift).alias("window_start_ms"),
-                          (F.unix_millis("w.end") - shift).alias("window_end_ms"),
-                          "first_ms", "last_ms", "clicks")
+def stream_tumbling_counts(clicks: DataFrame, open_dir: str, batch_id: int, window_s: int = 60,
+                           delay_ms: int = DELAY_MS) -> DataFrame:
+    """Per-user tumbling windows that a micro-batch of clicks closes; the open ones are kept in ``open_dir``."""
+    return Windows(window_s, delay_ms).advance(clicks, open_dir, batch_id)
