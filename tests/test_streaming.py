@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from clickpulse.operators import bots, visits
@@ -168,3 +170,17 @@ def test_flags_added_mid_run_apply_to_later_batches(spark, scratch_dir):
     gate.run_drop_flagged_clicks(feed.clicks(), flags_dir, out, ck)
     got = spark.read.parquet(out)
     assert rows_of(got, "user_id", "ts_ms") == [("b", 2), ("c", 3), ("c", 6)]
+
+
+def test_state_and_open_windows_cost_few_folders_however_many_shuffle_partitions(spark, scratch_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        _feed(spark, scratch_dir, [[("a", 0), ("b", 70000)], [("a", 1000), ("z", 1000000)]])
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    kept = [p for p in Path(scratch_dir, "_checkpoints/ingest/clicks/state/0").iterdir() if p.name.isdigit()]
+    assert 0 < len(kept) <= 4 * spark.sparkContext.defaultParallelism < 60
+    assert not Path(scratch_dir, "_checkpoints/windows/state").exists()
+    assert rows_of(live.emitted_windows(spark, scratch_dir), "user_id", "clicks") == [("a", 1), ("b", 1)]
