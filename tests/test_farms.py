@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
+from clickpulse.operators import farms
 from clickpulse.operators.farms import bot_farms
 from tests.builders import rows_of
 
@@ -50,3 +53,21 @@ def test_copies_and_rows_without_a_user_or_time(spark):
     found = bot_farms(times.union(times))
     assert found.count() == 300 and {r.farm_id for r in found.collect()} == {"copy000"}
     assert bot_farms(times.limit(0)).count() == 0
+
+
+def test_strangers_on_a_busy_site_are_not_compared(spark):
+    rng = random.Random(5)
+    users = {f"u{i}": rng.sample(range(600), 30) for i in range(600)}  # 30 users in every second
+    users["twin"] = sorted(users["u7"])[:-2] + [700]
+    rows = [(user, 30 if user != "twin" else 29, s - s % 60, 1 << s % 60) for user, seconds in users.items() for s in seconds]
+    minutes = spark.createDataFrame(rows, "user_id string, n long, minute long, active long").groupBy("user_id", "n", "minute").agg(
+        F.bit_or("active").alias("active"))
+    runs = farms._first_runs(minutes, farms._run_length(20, 80), 80)
+    pairs = runs.join(runs.withColumnRenamed("user_id", "other"), "run").where("user_id < other").select("user_id", "other").distinct()
+    assert pairs.count() < 600 and pairs.where("user_id = 'twin' AND other = 'u7' OR user_id = 'u7' OR other = 'u7'").count() > 0
+    assert _farms(spark, users) == [("twin", "twin", 29), ("twin", "u7", 30)]
+
+
+def test_runs_are_short_enough_for_every_share():
+    assert [farms._run_length(20, percent) for percent in (100, 80, 60, 50, 30)] == [3, 3, 2, 1, 1]
+    assert farms._run_length(1, 80) == 1
