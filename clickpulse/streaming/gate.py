@@ -127,7 +127,9 @@ def run_flag_log_gate(clicks: DataFrame, changes: DataFrame, root: str, complete
     if upto > decided:
         user, arrival = F.col("user_id") == F.col("field"), F.col("broker_time")
         flagged = user & (arrival >= F.col("since")) & (F.col("until").isNull() | (arrival < F.col("until")))
-        (arrived.where((micros >= decided) & (micros < upto)).join(flagged_spans(known), flagged, "left_anti")
+        # Compared as times, so that files of clicks decided before are skipped.
+        since, end = (F.timestamp_micros(F.lit(us).cast("bigint")) for us in (decided, upto))
+        (arrived.where((arrival >= since) & (arrival < end)).join(flagged_spans(known), flagged, "left_anti")
          .select(*CLICK_COLUMNS).write.mode("overwrite").parquet(f"{out}/v{upto:06d}"))
     found = [f"{out}/v{n:06d}" for n in versions(spark, out)]
     return spark.read.parquet(*found) if found else arrived.select(*CLICK_COLUMNS).limit(0)
