@@ -184,3 +184,16 @@ def test_state_and_open_windows_cost_few_folders_however_many_shuffle_partitions
     assert 0 < len(kept) <= 4 * spark.sparkContext.defaultParallelism < 60
     assert not Path(scratch_dir, "_checkpoints/windows/state").exists()
     assert rows_of(live.emitted_windows(spark, scratch_dir), "user_id", "clicks") == [("a", 1), ("b", 1)]
+
+
+def test_blocks_of_offsets_tell_where_copies_may_lie(spark, scratch_dir):
+    feed, apart = Feed(spark, scratch_dir), 1 << ingest.BLOCK_BITS
+    first = [("a;1", 0, 0, BROKER_BASE_MS), ("a;2", 0, apart, BROKER_BASE_MS), ("a", 0, apart + 1, BROKER_BASE_MS)]
+    for rows in (first, [*first[1:], ("a;3", 0, 2 * apart, BROKER_BASE_MS)]):
+        click_lines(spark, rows).coalesce(1).write.mode("append").parquet(feed.topic_dir)
+        feed.ingest()
+    assert rows_of(ingest.read_ingested(spark, f"{scratch_dir}/clicks"), "msg_offset") == [(0,), (apart,), (2 * apart,)]
+    assert rows_of(spark.read.parquet(f"{scratch_dir}/quarantine"), "msg_offset", "reason") == [(apart + 1, "no_separator")]
+    # However many messages a block has, it is one row for each micro-batch.
+    blocks = spark.read.parquet(f"{scratch_dir}/_checkpoints/ingest/clicks/state/0/1")
+    assert rows_of(blocks, "msg_partition", "block", "batch") == [(0, 1, 1), (0, 2, 1)]
