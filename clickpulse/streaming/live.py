@@ -1,7 +1,7 @@
 """The whole live job: one click stream fans out to windows and sessions.
 
 The ingest query de-duplicates and parses the topic into the click table
-(an exactly-once file sink, see ``ingest``). Two queries then read the click
+(exactly once, see ``ingest``). Two queries then read the click
 table as streams, each with its own clock and checkpoint:
 
 - the window query emits closed tumbling windows, appends them to the
@@ -25,7 +25,7 @@ from clickpulse.streaming import stores
 from clickpulse.streaming.gate import first_block
 from clickpulse.streaming.ingest import click_table_stream, stream_click_ingest
 from clickpulse.streaming.intervals import DELAY_MS, Sessions
-from clickpulse.streaming.source import run_available
+from clickpulse.streaming.source import finish, start_available
 from clickpulse.streaming.windows import stream_tumbling_counts
 
 WINDOW_SCHEMA = ("user_id STRING, window_start_ms BIGINT, window_end_ms BIGINT, first_ms BIGINT, "
@@ -48,9 +48,8 @@ def _latest_counts(df: DataFrame) -> DataFrame:
     return boards.latest_click_count(df.select("user_id", "clicks", "window_end_ms"))
 
 
-def run_window_query(clicks: DataFrame, root: str, window_s: int = 60, threshold: int = 80,
-                     delay_ms: int = DELAY_MS) -> None:
-    """Emit closed windows; upsert the click board, the bot set and the recent-bot board."""
+def start_window_query(clicks: DataFrame, root: str, window_s: int = 60, threshold: int = 80, delay_ms: int = DELAY_MS):
+    """Start to emit closed windows and to upsert the click board, the bot set and the recent-bot board."""
     p = _paths(root)
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -61,15 +60,21 @@ def run_window_query(clicks: DataFrame, root: str, window_s: int = 60, threshold
         stores.write_batch(flagged, p["SPIDERS"], batch_id, bots.bot_blocklist)
         stores.write_batch(flagged, p["SORTEDSPIDERS"], batch_id, bots.bot_last_seen)
 
-    run_available(clicks.writeStream.foreachBatch(each), p["_checkpoints/windows"])
+    return start_available(clicks.writeStream.foreachBatch(each), p["_checkpoints/windows"])
+
+
+def run_window_query(clicks: DataFrame, root: str, window_s: int = 60, threshold: int = 80,
+                     delay_ms: int = DELAY_MS) -> None:
+    """Emit closed windows; upsert the click board, the bot set and the recent-bot board."""
+    finish(start_window_query(clicks, root, window_s, threshold, delay_ms))
 
 
 def _latest_sessions(df: DataFrame) -> DataFrame:
     return boards.latest_engagement(df.select("user_id", "duration_ms", "closed_at_ms"))
 
 
-def run_session_query(clicks: DataFrame, root: str, gap_s: int = 60) -> None:
-    """Emit closed sessions; upsert the engagement board."""
+def start_session_query(clicks: DataFrame, root: str, gap_s: int = 60):
+    """Start to emit closed sessions and to upsert the engagement board."""
     p = _paths(root)
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -77,7 +82,18 @@ def run_session_query(clicks: DataFrame, root: str, gap_s: int = 60) -> None:
         closed.write.mode("overwrite").parquet(f"{p['sessions']}/batch_id={batch_id}")
         stores.write_batch(sessions.session_durations(closed), p["EngagementTime"], batch_id, _latest_sessions)
 
-    run_available(clicks.writeStream.foreachBatch(each), p["_checkpoints/sessions"])
+    return start_available(clicks.writeStream.foreachBatch(each), p["_checkpoints/sessions"])
+
+
+def run_session_query(clicks: DataFrame, root: str, gap_s: int = 60) -> None:
+    """Emit closed sessions; upsert the engagement board."""
+    finish(start_session_query(clicks, root, gap_s))
+
+
+def run_windows_and_sessions(clicks: DataFrame, root: str, window_s: int = 60, gap_s: int = 60, threshold: int = 80,
+                             delay_ms: int = DELAY_MS) -> None:
+    """Both queries side by side, so that one uses the cores that the other leaves idle."""
+    finish(start_window_query(clicks, root, window_s, threshold, delay_ms), start_session_query(clicks, root, gap_s))
 
 
 def emitted_windows(spark: SparkSession, root: str) -> DataFrame:
@@ -121,8 +137,7 @@ def run_live_leaderboards(messages: DataFrame, root: str, window_s: int = 60, ga
     spark = messages.sparkSession
     p = _paths(root)
     stream_click_ingest(messages, p["clicks"], p["quarantine"], p["_checkpoints/ingest"])
-    run_window_query(click_table_stream(spark, p["clicks"]), root, window_s, threshold, delay_ms)
-    run_session_query(click_table_stream(spark, p["clicks"]), root, gap_s)
+    run_windows_and_sessions(click_table_stream(spark, p["clicks"]), root, window_s, gap_s, threshold, delay_ms)
     return board_state(spark, root)
 
 
