@@ -197,3 +197,18 @@ def test_blocks_of_offsets_tell_where_copies_may_lie(spark, scratch_dir):
     # However many messages a block has, it is one row for each micro-batch.
     blocks = spark.read.parquet(f"{scratch_dir}/_checkpoints/ingest/clicks/state/0/1")
     assert rows_of(blocks, "msg_partition", "block", "batch") == [(0, 1, 1), (0, 2, 1)]
+
+
+def test_neighbouring_messages_share_a_file_and_nothing_staged_stays(spark, scratch_dir):
+    feed, coalesce = Feed(spark, scratch_dir), "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        feed.add([("a", 1000 * i) for i in range(200)] + [("a;", 1)], copies=[3, 5])
+        feed.ingest()
+    finally:
+        spark.conf.set(coalesce, before)
+    got = spark.read.parquet(f"{scratch_dir}/clicks")
+    assert (got.count(), got.select(F.input_file_name()).distinct().count()) == (200, 1)
+    assert spark.read.parquet(f"{scratch_dir}/quarantine").count() == 1
+    assert not list(Path(scratch_dir, "clicks").rglob("event_date=__HIVE*"))
