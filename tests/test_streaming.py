@@ -212,3 +212,14 @@ def test_neighbouring_messages_share_a_file_and_nothing_staged_stays(spark, scra
     assert (got.count(), got.select(F.input_file_name()).distinct().count()) == (200, 1)
     assert spark.read.parquet(f"{scratch_dir}/quarantine").count() == 1
     assert not list(Path(scratch_dir, "clicks").rglob("event_date=__HIVE*"))
+
+
+def test_larger_batches_have_more_tasks_not_larger_ones(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(ingest, "TASK_ROWS", 100)
+    feed = Feed(spark, scratch_dir)
+    (spark.range(1000).selectExpr("'a' AS key", "concat('a;', id) AS value", "'site-clicks' AS topic", "0 AS msg_partition",
+                                  f"id << {ingest.NEAR_BITS} AS msg_offset", "timestamp_millis(id) AS broker_time")
+     .write.parquet(feed.topic_dir))
+    feed.ingest()
+    files = spark.read.parquet(f"{scratch_dir}/clicks").groupBy(F.input_file_name()).count()
+    assert files.agg(F.sum("count"), F.max("count") < 300).collect()[0][:] == (1000, True)
