@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from clickpulse.operators import bots, visits
@@ -223,3 +224,14 @@ def test_larger_batches_have_more_tasks_not_larger_ones(spark, scratch_dir, monk
     feed.ingest()
     files = spark.read.parquet(f"{scratch_dir}/clicks").groupBy(F.input_file_name()).count()
     assert files.agg(F.sum("count"), F.max("count") < 300).collect()[0][:] == (1000, True)
+
+
+def test_clicks_of_many_dates_are_written_whole_and_without_useless_dictionaries(spark, scratch_dir):
+    feed, day_ms = Feed(spark, scratch_dir), 86_400_000
+    feed.add([("a", i * day_ms) for i in range(2 * ingest.DATES)] + [("a", 0)] * 300)
+    feed.ingest()
+    got = ingest.read_ingested(spark, f"{scratch_dir}/clicks")
+    assert (got.count(), got.select("ts_ms").distinct().count()) == (2 * ingest.DATES + 300, 2 * ingest.DATES)
+    file = pq.ParquetFile(next(Path(scratch_dir, "clicks").rglob("event_date=1970-01-01/*.parquet"))).metadata.row_group(0)
+    plain = {c.path_in_schema for c in map(file.column, range(file.num_columns)) if not any("DICTIONARY" in e for e in c.encodings)}
+    assert plain >= {"ts_ms", "event_time", "msg_offset", "broker_time"} and "user_id" not in plain
