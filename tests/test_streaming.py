@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.operators import bots, visits
 from clickpulse.plans import consumer
+from clickpulse.session import LIVE_CONF, settings
 from clickpulse.sources.topic import ingest_clicks, read_click_lines
 from clickpulse.streaming import gate, ingest, live
 from clickpulse.streaming.source import file_click_stream
@@ -226,6 +227,14 @@ def test_larger_batches_have_more_tasks_not_larger_ones(spark, scratch_dir, monk
     assert files.agg(F.sum("count"), F.max("count") < 300).collect()[0][:] == (1000, True)
 
 
+def test_many_small_files_do_not_put_the_large_ones_into_one_task(spark, scratch_dir):
+    for rows, files in ((400_000, 4), (60, 60)):
+        spark.range(rows).select(F.rand(seed=1).alias("x")).repartition(files).write.mode("append").parquet(scratch_dir)
+    with settings(spark, LIVE_CONF):
+        tasks = spark.read.parquet(scratch_dir).groupBy(F.spark_partition_id()).count()
+        assert tasks.agg(F.sum("count"), F.max("count") < 110_000).collect()[0][:] == (400_060, True)
+
+
 def test_clicks_of_many_dates_are_written_whole_and_without_useless_dictionaries(spark, scratch_dir):
     feed, day_ms = Feed(spark, scratch_dir), 86_400_000
     feed.add([("a", i * day_ms) for i in range(2 * ingest.DATES)] + [("a", 0)] * 300)
